@@ -1,0 +1,29 @@
+"""Every job with a reference SQL statement returns the statement's rows, as a multiset.
+
+The statements run in DuckDB over the same Parquet tables; the jobs run in
+Spark. Both the small tables and the odd tables (nulls, repeated rows,
+repeated keys) are compared.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from clinistar import jobs
+from oracle import diff, duckdb_rows, library_sql, multiset
+
+SQL = library_sql()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_job_matches_reference_sql(spark, name, folder):
+    from conftest import data_dir
+
+    source = data_dir(folder)
+    columns, expected_rows = duckdb_rows(SQL[name].read_text(), source)
+    df = getattr(jobs, name)(spark, source)
+    assert df.columns == columns
+    expected = multiset(expected_rows)
+    actual = multiset(df.collect())
+    assert actual == expected, diff(expected, actual)
