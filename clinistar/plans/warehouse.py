@@ -6,6 +6,8 @@ Steps, each a plain DataFrame function:
    (quoted multi-line fields whole, header names checked);
 2. conform every table through its declared mapping list;
 3. build the six dimensions and the fact table;
+   The conformed tables are staged once as Parquet, so the multi-line CSV
+   is parsed only once;
 4. publish every star table as gzip CSV, gzip Parquet and JSON under
    ``<out>/<format>/<table>/``, replacing earlier output (Parquet first, the
    other two from the Parquet copy);
@@ -27,7 +29,8 @@ from clinistar.operators.mapping import apply_mapping, identity_mapping
 from clinistar.plans import star
 from clinistar.plans.catalog import catalog_name, create_database, register_table
 from clinistar.schemas import LANDED_NAMES, SOURCE_COLUMNS, STAR_TABLES
-from clinistar.sinks.files import FORMATS, read_back, write_formats
+from clinistar.session import run_concurrently
+from clinistar.sinks.files import FORMATS, read_back, write_formats, write_table
 from clinistar.sinks.landing import landed_path
 from clinistar.sources.csv import read_csv
 
@@ -75,10 +78,33 @@ def build_star(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def publish_star(
-    star_tables: Mapping[str, DataFrame], out_root: str, formats: Sequence[str] = FORMATS
+    star_tables: Mapping[str, DataFrame], out_root: str, formats: Sequence[str] = FORMATS, workers: int = 4
 ) -> dict[str, dict[str, str]]:
-    """Write every star table in every format; returns table -> format -> folder."""
-    return {name: write_formats(df, out_root, name, formats) for name, df in star_tables.items()}
+    """Write every star table in every format; returns table -> format -> folder.
+
+    Tables are published concurrently by a few driver threads.
+    """
+    return run_concurrently(
+        {name: (lambda n=name, d=df: write_formats(d, out_root, n, formats)) for name, df in star_tables.items()},
+        workers,
+    )
+
+
+def stage_conformed(
+    spark: SparkSession, tables: Mapping[str, DataFrame], staging_root: str, workers: int = 4
+) -> dict[str, DataFrame]:
+    """Write conformed tables once as Parquet and return them read back from there.
+
+    Multi-line CSV is parsed once per file by a single task; every star table
+    then reads the columnar copy instead, with column pruning, and the build
+    restarts from files rather than from the raw parse after a lost executor.
+    """
+    paths = {t: f"{staging_root.rstrip('/')}/{t}" for t in tables}
+    run_concurrently(
+        {t: (lambda t=t: write_table(tables[t], paths[t], "parquet", compression="snappy")) for t in tables},
+        workers,
+    )
+    return {t: spark.read.parquet(p) for t, p in paths.items()}
 
 
 def register_star(
@@ -91,18 +117,29 @@ def register_star(
     create_database(spark, database, location)
     entries = []
     for table, by_format in folders.items():
+        schema = _published_schema(spark, by_format)
         for fmt, path in by_format.items():
-            name = register_table(spark, catalog_name(table, fmt), path, fmt, database)
+            name = register_table(spark, catalog_name(table, fmt), path, fmt, database, schema)
             entries.append((name, fmt, path))
     return entries
 
 
+def _published_schema(spark: SparkSession, by_format: Mapping[str, str]):
+    """The table's schema from its Parquet copy (a footer read), if it has one.
+
+    Text formats registered with this schema need no inference pass over
+    their files.
+    """
+    return spark.read.parquet(by_format["parquet"]).schema if "parquet" in by_format else None
+
+
 def published_counts(spark: SparkSession, folders: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """Rows read back from every published folder: (table_name, format, row_count)."""
     counts = []
     for table, by_format in folders.items():
+        schema = _published_schema(spark, by_format)
         for fmt, path in by_format.items():
-            df = read_back(spark, path, fmt)
+            df = read_back(spark, path, fmt, schema)
             counts.append(
                 df.agg(F.count(F.lit(1)).alias("row_count")).select(
                     F.lit(table).alias("table_name"), F.lit(fmt).alias("format"), F.col("row_count").cast("bigint")
@@ -137,7 +174,7 @@ def run_star_etl(
     database_location: str | None = None,
 ) -> DataFrame:
     """Read, conform, build, publish and register; returns rows read back per table and format."""
-    tables = conform(read_raw_extracts(spark, raw_root))
+    tables = stage_conformed(spark, conform(read_raw_extracts(spark, raw_root)), f"{out_root.rstrip('/')}/_staging")
     folders = publish_star(build_star(tables), out_root)
     register_star(spark, database, folders, database_location)
     return published_counts(spark, folders)

@@ -83,3 +83,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def run_concurrently(tasks: dict, workers: int = 4) -> dict:
+    """Run independent zero-argument callables on a few driver threads; returns name -> result.
+
+    Each callable submits its own Spark jobs; Spark schedules jobs from several
+    threads onto the same executors, so small jobs (writing many modest
+    tables) overlap instead of queueing. The first failure is raised after
+    all tasks have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        errors = [f.exception() for f in futures.values() if f.exception() is not None]
+        if errors:
+            raise errors[0]
+        return {name: f.result() for name, f in futures.items()}

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clinistar.session import run_concurrently
 from clinistar.sources.csv import CSV_READ_OPTIONS, restore_empty
 
 FORMATS: tuple[str, ...] = ("csv", "parquet", "json")
@@ -93,20 +94,19 @@ def write_formats(
     """Publish one table in several formats; returns format -> folder.
 
     When Parquet is among the formats it is written first and the other
-    formats are written from the Parquet copy: the table is computed once,
-    and the later writes survive lost executors by rereading files instead
-    of recomputing the table.
+    formats are written, concurrently, from the Parquet copy: the table is
+    computed once, and the later writes survive lost executors by rereading
+    files instead of recomputing the table.
     """
     spark = df.sparkSession
-    ordered = sorted(formats, key=lambda f: f != "parquet")
-    folders: dict[str, str] = {}
+    folders = {fmt: table_folder(root, fmt, table) for fmt in formats}
     source = df
-    for fmt in ordered:
-        path = table_folder(root, fmt, table)
-        write_table(source, path, fmt)
-        folders[fmt] = path
-        if fmt == "parquet":
-            source = spark.read.parquet(path)
+    rest = list(formats)
+    if "parquet" in folders:
+        write_table(df, folders["parquet"], "parquet")
+        source = spark.read.parquet(folders["parquet"])
+        rest.remove("parquet")
+    run_concurrently({fmt: (lambda f=fmt: write_table(source, folders[f], f)) for fmt in rest})
     return folders
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinistar.schemas import LANDED_NAMES
+from clinistar.session import run_concurrently
 from clinistar.sinks.files import CSV_WRITE_OPTIONS
 from clinistar.sources.csv import read_csv
 
@@ -30,34 +31,36 @@ def land_tables(
     tables: Mapping[str, DataFrame],
     raw_root: str,
     names: Mapping[str, str] = LANDED_NAMES,
+    workers: int = 4,
 ) -> DataFrame:
     """Write each table to the raw zone; one status row per table.
 
     Columns: table_name (landed name), status ('ok' or 'failed'), error
     (null when ok) and row_count (records read back from the landed CSV,
     quoted multi-line fields whole; null when failed). The writes happen
-    when this is called; the read-back counts run with the returned frame.
+    when this is called, a few tables at a time; the read-back counts run
+    with the returned frame.
     """
     if not tables:
         raise ValueError("nothing to land")
     spark = next(iter(tables.values())).sparkSession
-    rows = []
-    for table, df in tables.items():
+
+    def land(table: str) -> DataFrame:
         name = names.get(table, table)
         path = landed_path(raw_root, name)
+        df = tables[table]
         try:
             df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("compression", "none").csv(path)
         except Exception as exc:  # report the failure and land the other tables
-            rows.append(spark.createDataFrame([(name, "failed", str(exc)[:2000], None)], STATUS_SCHEMA))
-            continue
+            return spark.createDataFrame([(name, "failed", str(exc)[:2000], None)], STATUS_SCHEMA)
         counted = read_csv(spark, path, df.columns).agg(F.count(F.lit(1)).alias("row_count"))
-        rows.append(
-            counted.select(
-                F.lit(name).alias("table_name"), F.lit("ok").alias("status"),
-                F.lit(None).cast("string").alias("error"), F.col("row_count").cast("bigint"),
-            )
+        return counted.select(
+            F.lit(name).alias("table_name"), F.lit("ok").alias("status"),
+            F.lit(None).cast("string").alias("error"), F.col("row_count").cast("bigint"),
         )
-    out = rows[0]
-    for row in rows[1:]:
-        out = out.unionByName(row)
+
+    results = run_concurrently({table: (lambda t=table: land(t)) for table in tables}, workers)
+    out = None
+    for table in tables:
+        out = results[table] if out is None else out.unionByName(results[table])
     return out
