@@ -5,24 +5,27 @@ lab result and trial enrolment. The output of one key is the product of its
 row counts on each side, so a single patient with many lab results can
 produce most of the output. Spark's size-based skew handling looks at input
 partition sizes and does not see this fan-out, so the join balances it
-explicitly:
+explicitly.
 
-1. Per key and side, count the side's rows (partial aggregates; one row per
-   key). The product of the counts is the number of rows the key produces.
+Sides are pre-aggregated to distinct rows carrying a weight (the number of
+source rows each stands for), so exact copies collapse map-side before any
+shuffle; a joined row's weight is the product of its side weights.
+
+1. Per key, the rows it will produce are counted exactly: the product over
+   sides of the key's total weight (partial aggregates; one row per key).
 2. Keys producing more than ``rows_per_task`` rows are hot. At most
    ``max_hot_keys`` of the hottest keys are kept, so the hot-key table has a
    proven size bound; it is computed once and broadcast. Keys beyond the
    bound are still joined exactly, only without extra balancing.
-3. For a hot key, its largest side is split into ``slices`` parts by a hash of
-   the row, and every other side's rows of that key are copied once per slice.
-   All sides are then joined on (key, slice), so each task produces about
-   ``rows_per_task`` rows. Copies cost at most a small multiple of the output.
-
-Sides are expected to be pre-aggregated to distinct rows carrying a weight
-(the number of source rows each stands for). Exact copies then collapse
-map-side before any shuffle, and the joined weight is the product of the
-side weights. ``expand_weighted`` turns a weighted table back into the bag of
-rows it stands for, generating the copies in balanced pieces.
+3. A hot key gets ``slices`` = rows / ``rows_per_task`` slices. Its heaviest
+   side is dealt out over the slices: each weighted row goes to one slice,
+   or, when its weight is large, is cut into parts whose weights add up to
+   the row's weight, each part in its own slice. Every other side's rows of
+   the key are copied once per slice. All sides are then joined on (key,
+   slice), so each (key, slice) group produces about ``rows_per_task`` rows.
+4. ``expand_weighted`` writes each joined row out ``weight`` times where it
+   is, in bounded pieces; no further shuffle is needed because no group
+   produces more than about ``rows_per_task`` rows.
 """
 
 from __future__ import annotations
@@ -35,7 +38,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_TASK = 2_000_000
 DEFAULT_MAX_HOT_KEYS = 10_000
-DEFAULT_ROWS_PER_PIECE = 200_000
+DEFAULT_ROWS_PER_PIECE = 10_000
 
 
 def weigh(df: DataFrame, columns: Sequence[str], weight: str) -> DataFrame:
@@ -44,30 +47,36 @@ def weigh(df: DataFrame, columns: Sequence[str], weight: str) -> DataFrame:
 
 
 def hot_keys(
-    key_columns: Sequence[DataFrame],
+    key_weights: Sequence[DataFrame],
     key: str,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
     """Keys whose joined row count exceeds ``rows_per_task``, with their split plan.
 
-    ``key_columns`` holds, per side, one row per side row with the ``key``
-    column (an upper bound on the side's rows per key is enough: a key counted
-    too high is only split more than needed). All sides are counted in one
-    shuffle with map-side partial counts.
+    ``key_weights`` holds, per side, the ``key`` column and, optionally, a
+    ``_weight`` column (rows each entry stands for; 1 without it). All sides
+    are summed in one shuffle with map-side partial sums.
 
     Columns: key, ``_rows`` (rows the key produces), ``_split`` (index of the
-    side to split), ``_slices`` (number of parts). At most ``max_hot_keys`` rows.
+    heaviest side, which is dealt out), ``_slices``. At most ``max_hot_keys`` rows.
     """
     tagged = reduce(
         lambda left, right: left.unionAll(right),
-        [df.select(key, F.lit(i).alias("_side")) for i, df in enumerate(key_columns)],
+        [
+            df.select(
+                key,
+                F.lit(i).alias("_side"),
+                (F.col("_weight") if "_weight" in df.columns else F.lit(1)).cast("bigint").alias("_weight"),
+            )
+            for i, df in enumerate(key_weights)
+        ],
     )
-    n = len(key_columns)
+    n = len(key_weights)
     stats = tagged.where(F.col(key).isNotNull()).groupBy(key).agg(
-        *[F.count_if(F.col("_side") == F.lit(i)).alias(f"_n{i}") for i in range(n)]
+        *[F.sum(F.when(F.col("_side") == F.lit(i), F.col("_weight"))).alias(f"_n{i}") for i in range(n)]
     )
-    n_cols = [F.col(f"_n{i}") for i in range(n)]
+    n_cols = [F.coalesce(F.col(f"_n{i}"), F.lit(0)) for i in range(n)]
     rows = reduce(lambda a, b: a * b, [c.cast("double") for c in n_cols])
     largest = F.greatest(*n_cols)
     split: Column = F.lit(n - 1)
@@ -82,16 +91,44 @@ def hot_keys(
     )
 
 
-def _salted(side: DataFrame, index: int, key: str, hot: DataFrame) -> DataFrame:
+def _salted(side: DataFrame, index: int, key: str, weight: str | None, hot: DataFrame) -> DataFrame:
+    """Tag a side's rows with slices: dealt out on the split side, copied elsewhere."""
     columns = side.columns
     tagged = side.join(F.broadcast(hot), key, "left")
-    slice_of_row = F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.col("_slices"))
-    salts = (
-        F.when(F.col("_split").isNull(), F.array(F.lit(0)))
-        .when(F.col("_split") == F.lit(index), F.array(slice_of_row.cast("int")))
-        .otherwise(F.sequence(F.lit(0), F.col("_slices") - F.lit(1)))
+    slices = F.col("_slices")
+    copies = F.sequence(F.lit(0), slices - F.lit(1))
+    if weight is None:
+        dealt = F.array(F.pmod(F.xxhash64(*[F.col(c) for c in columns]), slices).cast("int"))
+        salts = (
+            F.when(F.col("_split").isNull(), F.array(F.lit(0)))
+            .when(F.col("_split") == F.lit(index), dealt)
+            .otherwise(copies)
+        )
+        return tagged.select(*columns, F.explode(salts).alias("_salt"))
+    # A weighted row of the split side is cut into k = min(weight, slices)
+    # parts with weights adding up to its own, each part in its own slice.
+    w = F.col(weight).cast("bigint")
+    k = F.least(w, slices.cast("bigint"))
+    start = F.xxhash64(*[F.col(c) for c in columns if c != weight])
+    dealt = F.transform(
+        F.sequence(F.lit(0).cast("bigint"), k - F.lit(1)),
+        lambda j: F.struct(
+            F.pmod(start + j, slices).cast("int").alias("s"),
+            (F.floor(w / k) + F.when(j < w % k, F.lit(1)).otherwise(F.lit(0))).cast("bigint").alias("w"),
+        ),
+    )
+    kept = F.transform(copies, lambda c: F.struct(c.cast("int").alias("s"), w.alias("w")))
+    parts = tagged.select(
+        *[c for c in columns if c != weight],
+        F.when(F.col("_split").isNull(), F.array(F.struct(F.lit(0).alias("s"), w.alias("w"))))
+        .when(F.col("_split") == F.lit(index), dealt)
+        .otherwise(kept)
+        .alias("_parts"),
     )
-    return tagged.select(*columns, F.explode(salts).alias("_salt"))
+    exploded = parts.select(*[c for c in columns if c != weight], F.explode("_parts").alias("_part"))
+    return exploded.select(
+        *[c for c in columns if c != weight], F.col("_part.s").alias("_salt"), F.col("_part.w").alias(weight)
+    ).select(*columns, "_salt")
 
 
 def balanced_key_join(
@@ -99,7 +136,7 @@ def balanced_key_join(
     key: str,
     weights: Sequence[str | None] | None = None,
     weight: str = "weight",
-    key_columns: Sequence[DataFrame] | None = None,
+    key_weights: Sequence[DataFrame] | None = None,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
@@ -111,12 +148,13 @@ def balanced_key_join(
     ``weight``, the product of the side weights. Rows with a null key match
     nothing, as in SQL.
 
-    ``key_columns`` (one DataFrame per side, holding ``key``) is what hot keys
-    are counted from; pass the key column of the raw input behind each side to
-    count from a narrow scan instead of the side itself. The hot-key table is
-    computed once, before the join is planned (at most ``max_hot_keys`` rows
-    reach the driver), so the join plan reads it as a small local table. When
-    no key is hot the sides are joined on ``key`` alone.
+    ``key_weights`` (one DataFrame per side with ``key`` and, optionally, a
+    ``_weight`` column; rows without it count 1) is what the rows per key are
+    counted from. Pass the raw key column of the table behind a side to count
+    from a narrow scan instead of computing the side twice. The hot-key
+    table is computed once, before the join is planned (at most
+    ``max_hot_keys`` rows reach the driver), so the join plan reads it as a
+    small local table. When no key is hot the sides are joined on ``key``.
     """
     if len(sides) < 2:
         raise ValueError("a join needs at least two sides")
@@ -129,16 +167,19 @@ def balanced_key_join(
         seen |= set(side.columns) - {key}
 
     sides = [side.where(F.col(key).isNotNull()) for side in sides]
-    counted = list(key_columns) if key_columns is not None else sides
-    if len(counted) != len(sides):
-        raise ValueError("key_columns needs one DataFrame per side")
-    hot_plan = hot_keys(counted, key, rows_per_task, max_hot_keys).select(key, "_split", "_slices")
+    if key_weights is None:
+        key_weights = [
+            s.select(key, (F.col(w) if w else F.lit(1)).alias("_weight")) for s, w in zip(sides, weights)
+        ]
+    if len(key_weights) != len(sides):
+        raise ValueError("key_weights needs one DataFrame per side")
+    hot_plan = hot_keys(key_weights, key, rows_per_task, max_hot_keys).select(key, "_split", "_slices")
     hot_rows = hot_plan.collect()
 
     if hot_rows:
         spark = sides[0].sparkSession
         hot = spark.createDataFrame(hot_rows, hot_plan.schema)
-        salted = [_salted(side, i, key, hot) for i, side in enumerate(sides)]
+        salted = [_salted(side, i, key, w, hot) for i, (side, w) in enumerate(zip(sides, weights))]
         joined = reduce(lambda left, right: left.join(right, [key, "_salt"]), salted)
     else:
         joined = reduce(lambda left, right: left.join(right, key), sides)
@@ -149,27 +190,20 @@ def balanced_key_join(
     return joined.select(key, *others, total.alias(weight))
 
 
-def expand_weighted(
-    df: DataFrame,
-    weight: str = "weight",
-    rows_per_piece: int = DEFAULT_ROWS_PER_PIECE,
-    partitions: int | None = None,
-) -> DataFrame:
+def expand_weighted(df: DataFrame, weight: str = "weight", rows_per_piece: int = DEFAULT_ROWS_PER_PIECE) -> DataFrame:
     """The bag of rows a weighted table stands for: each row ``weight`` times.
 
-    A row with a large weight is cut into pieces of at most ``rows_per_piece``
-    copies; pieces are spread over ``partitions`` tasks (default: the session's
-    shuffle partitions) before the copies are generated, so no task generates
-    more than a piece per heavy row. Rows with weight 0 or less vanish.
+    Copies are generated where the row is, in pieces of at most
+    ``rows_per_piece`` (bounded arrays), with no shuffle: after
+    ``balanced_key_join`` no (key, slice) group stands for more than about
+    its task budget. Rows with weight 0 or less vanish.
     """
     columns = [c for c in df.columns if c != weight]
-    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     w = F.col(weight).cast("bigint")
     last_piece = F.floor((w - F.lit(1)) / F.lit(rows_per_piece)).cast("bigint")
     pieces = df.where(w > 0).select(
         *columns, w.alias("_w"), F.explode(F.sequence(F.lit(0).cast("bigint"), last_piece)).alias("_piece")
     )
-    spread = pieces.repartition(n_parts, *[F.col(c) for c in columns], F.col("_piece"))
     in_piece = F.least(F.lit(rows_per_piece).cast("bigint"), F.col("_w") - F.col("_piece") * F.lit(rows_per_piece))
-    copies = spread.select(*columns, F.explode(F.sequence(F.lit(1).cast("bigint"), in_piece)).alias("_copy"))
+    copies = pieces.select(*columns, F.explode(F.sequence(F.lit(1).cast("bigint"), in_piece)).alias("_copy"))
     return copies.drop("_copy")

@@ -110,12 +110,21 @@ def fact_sides(
     ]
 
 
-def patient_keys(tables: Tables, names: list[str]) -> list[DataFrame]:
-    """The raw patient_id column of each named table: narrow scans to count hot patients from."""
-    return [tables[name].select("patient_id") for name in names]
+def patient_keys(tables: Tables, names: list[str | DataFrame]) -> list[DataFrame]:
+    """Per side, what its rows per patient are counted from.
+
+    A table name stands for that table's raw patient_id column (a narrow
+    scan; each row counts 1); a DataFrame is used as it is (patient_id and
+    a ``_weight`` column).
+    """
+    return [tables[n].select("patient_id") if isinstance(n, str) else n for n in names]
+
+
+def _link_weights(links: DataFrame) -> DataFrame:
+    return links.select("patient_id", F.col("_w_links").alias("_weight"))
 
 
-FACT_SIDE_TABLES = ["trial_participants", "patients_data", "imaging_results", "medical_records", "lab_results"]
+FACT_SIDE_TABLES = ["patients_data", "imaging_results", "medical_records", "lab_results"]
 
 
 def weighted_fact(
@@ -127,7 +136,7 @@ def weighted_fact(
     sides = fact_sides(tables, rows_per_task, max_hot_keys)
     combos = balanced_key_join(
         [s for s, _ in sides], "patient_id", [w for _, w in sides],
-        key_columns=patient_keys(tables, FACT_SIDE_TABLES),
+        key_weights=patient_keys(tables, [_link_weights(sides[0][0]), *FACT_SIDE_TABLES]),
         rows_per_task=rows_per_task, max_hot_keys=max_hot_keys,
     )
     return combos.select(*FACT_COLUMNS, "weight")
@@ -200,10 +209,10 @@ def fact_with_patient(
     sides = fact_sides(tables, rows_per_task, max_hot_keys)
     attrs = weigh(tables["patients_data"], PATIENT_DIM_COLUMNS, "_w_attrs")
     sides.insert(2, (attrs, "_w_attrs"))
-    names = FACT_SIDE_TABLES[:2] + ["patients_data"] + FACT_SIDE_TABLES[2:]
+    names = [_link_weights(sides[0][0]), "patients_data", "patients_data", *FACT_SIDE_TABLES[1:]]
     combos = balanced_key_join(
         [s for s, _ in sides], "patient_id", [w for _, w in sides],
-        key_columns=patient_keys(tables, names),
+        key_weights=patient_keys(tables, names),
         rows_per_task=rows_per_task, max_hot_keys=max_hot_keys,
     )
     return expand_weighted(combos).select(*FACT_COLUMNS, *PATIENT_DIM_COLUMNS[1:])
@@ -342,7 +351,7 @@ def join_chain(
         raise ValueError("steps must be between 1 and 5")
     order = ["medical_records", "patients_data", "imaging_results", "lab_results"][: min(steps, 3) + 1]
     sides = [(_wide_side(tables, t, f"_w{i}"), f"_w{i}") for i, t in enumerate(order)]
-    counted = order + (["trial_participants"] if steps >= 4 else [])
+    counted: list[str | DataFrame] = list(order) + (["trial_participants"] if steps == 4 else [])
     if steps == 4:
         sides.append((_wide_side(tables, "trial_participants", "_w4"), "_w4"))
     if steps == 5:
@@ -354,9 +363,10 @@ def join_chain(
             (F.col("_w_enrol") * F.col("_w_trial")).alias("_w4"),
         )
         sides.append((linked, "_w4"))
+        counted.append(linked.select("patient_id", F.col("_w4").alias("_weight")))
     combos = balanced_key_join(
         [s for s, _ in sides], "patient_id", [w for _, w in sides],
-        key_columns=patient_keys(tables, counted),
+        key_weights=patient_keys(tables, counted),
         rows_per_task=rows_per_task, max_hot_keys=max_hot_keys,
     )
     rows = expand_weighted(combos)

@@ -72,13 +72,30 @@ def test_hot_keys_picks_the_largest_side_to_split(spark):
 def test_weighted_join_multiplies_weights(spark):
     a = spark.createDataFrame([("k", "x", 3), ("k", "y", 1)], "k string, a string, wa long")
     b = spark.createDataFrame([("k", "z", 2), (None, "z", 9)], "k string, b string, wb long")
-    rows = balanced_key_join([a, b], "k", ["wa", "wb"], rows_per_task=1).collect()
-    assert sorted((r.a, r.b, r.weight) for r in rows) == [("x", "z", 6), ("y", "z", 2)]
+    for rows_per_task in (1, 1000):
+        totals = collections.Counter()
+        for r in balanced_key_join([a, b], "k", ["wa", "wb"], rows_per_task=rows_per_task).collect():
+            totals[(r.a, r.b)] += r.weight
+        assert totals == {("x", "z"): 6, ("y", "z"): 2}
+
+
+def test_heavy_weights_are_dealt_across_slices(spark):
+    # One hot key whose heaviest side is a few rows with large weights
+    # (groups of copies): every slice must carry part of the weight.
+    a = spark.createDataFrame([("h", "x", 900), ("h", "y", 101), ("c", "z", 1)], "k string, a string, wa long")
+    b = spark.createDataFrame([("h", "p", 2), ("h", "q", 1), ("c", "r", 1)], "k string, b string, wb long")
+    joined = balanced_key_join([a, b], "k", ["wa", "wb"], rows_per_task=100)
+    totals = collections.Counter()
+    for r in joined.collect():
+        totals[(r.k, r.a, r.b)] += r.weight
+    assert totals == {("h", "x", "p"): 1800, ("h", "x", "q"): 900, ("h", "y", "p"): 202, ("h", "y", "q"): 101,
+                      ("c", "z", "r"): 1}
+    assert max(r.weight for r in joined.collect()) <= 100
 
 
 def test_expand_weighted_writes_every_copy(spark):
     df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 250), ("d", 7)], "v string, weight long")
-    out = collections.Counter(r.v for r in expand_weighted(df, rows_per_piece=100, partitions=4).collect())
+    out = collections.Counter(r.v for r in expand_weighted(df, rows_per_piece=100).collect())
     assert out == {"b": 1, "c": 250, "d": 7}
 
 

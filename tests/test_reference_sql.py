@@ -27,3 +27,25 @@ def test_job_matches_reference_sql(spark, name, folder):
     expected = multiset(expected_rows)
     actual = multiset(df.collect())
     assert actual == expected, diff(expected, actual)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_balanced_paths_match_reference_sql(spark, folder):
+    """With a tiny per-task budget every busy patient is split over slices; rows stay exact."""
+    from conftest import data_dir
+
+    from clinistar.plans import star
+    from clinistar.sources.tables import read_sources
+
+    source = data_dir(folder)
+    tables = read_sources(spark, source)
+    cases = {
+        "fact_table": star.fact_table(tables, rows_per_task=50, rows_per_piece=7),
+        "fact_with_patient": star.fact_with_patient(tables, rows_per_task=50),
+        "join_trials": star.join_chain(tables, 5, rows_per_task=50),
+        "join_labs": star.join_chain(tables, 3, rows_per_task=200),
+    }
+    for name, df in cases.items():
+        _, expected_rows = duckdb_rows(SQL[name].read_text(), source)
+        expected, actual = multiset(expected_rows), multiset(df.collect())
+        assert actual == expected, (name, diff(expected, actual))
