@@ -1,15 +1,16 @@
 """Reading the source tables from a folder of Parquet tables.
 
-Each table lives at ``<root>/<name>.parquet``. Only the declared columns are
-selected, so the Parquet scan reads exactly those columns and any later
-projection narrows the scan further (column pruning reaches ``ReadSchema``).
+Each table lives at ``<root>/<name>.parquet``. Source tables are read with
+their declared all-text schema, so the Parquet scan reads exactly the
+declared columns and any later projection narrows the scan further (column
+pruning reaches ``ReadSchema``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinistar.schemas import SOURCE_COLUMNS, SOURCE_TABLES
+from clinistar.schemas import SOURCE_COLUMNS, SOURCE_TABLES, source_schema
 
 
 def table_path(root: str, name: str) -> str:
@@ -18,11 +19,14 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table; source tables are narrowed to their declared columns."""
-    df = spark.read.parquet(table_path(root, name))
+    """Read one table; source tables are read with their declared text schema.
+
+    Declaring the schema skips footer-based schema inference; a file whose
+    column is missing reads it as null.
+    """
     if name in SOURCE_COLUMNS:
-        df = df.select(*SOURCE_COLUMNS[name])
-    return df
+        return spark.read.schema(source_schema(name)).parquet(table_path(root, name))
+    return spark.read.parquet(table_path(root, name))
 
 
 def read_sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
