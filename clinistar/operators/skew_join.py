@@ -13,16 +13,17 @@ shuffle; a joined row's weight is the product of its side weights.
 
 1. Per key, the rows it will produce are counted exactly: the product over
    sides of the key's total weight (partial aggregates; one row per key).
-2. Keys producing more than ``rows_per_task`` rows are hot. At most
-   ``max_hot_keys`` of the hottest keys are kept, so the hot-key table has a
-   proven size bound; it is computed once and broadcast. Keys beyond the
-   bound are still joined exactly, only without extra balancing.
-3. A hot key gets ``slices`` = rows / ``rows_per_task`` slices. Its heaviest
+2. The join runs on max(shuffle partitions, total rows / ``rows_per_task``)
+   tasks. Keys producing more than a task's fair share are hot. At most
+   ``max_hot_keys`` of the heaviest keys are considered, so the hot-key table
+   has a proven size bound; it is computed once and broadcast. Keys beyond
+   the bound are still joined exactly, only without extra balancing.
+3. A hot key gets ``slices`` = rows / share slices. Its heaviest
    side is dealt out over the slices: each weighted row goes to one slice,
    or, when its weight is large, is cut into parts whose weights add up to
    the row's weight, each part in its own slice. Every other side's rows of
    the key are copied once per slice. All sides are then joined on (key,
-   slice), so each (key, slice) group produces about ``rows_per_task`` rows.
+   slice), so each (key, slice) group produces about one task's share.
 4. ``expand_weighted`` writes each joined row out ``weight`` times where it
    is, in bounded pieces; no further shuffle is needed because no group
    produces more than about ``rows_per_task`` rows.
@@ -30,6 +31,7 @@ shuffle; a joined row's weight is the product of its side weights.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -46,20 +48,15 @@ def weigh(df: DataFrame, columns: Sequence[str], weight: str) -> DataFrame:
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(weight))
 
 
-def hot_keys(
-    key_weights: Sequence[DataFrame],
-    key: str,
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-) -> DataFrame:
-    """Keys whose joined row count exceeds ``rows_per_task``, with their split plan.
+def key_loads(key_weights: Sequence[DataFrame], key: str) -> DataFrame:
+    """Rows each key will produce, with the heaviest side to split.
 
     ``key_weights`` holds, per side, the ``key`` column and, optionally, a
     ``_weight`` column (rows each entry stands for; 1 without it). All sides
     are summed in one shuffle with map-side partial sums.
 
     Columns: key, ``_rows`` (rows the key produces), ``_split`` (index of the
-    heaviest side, which is dealt out), ``_slices``. At most ``max_hot_keys`` rows.
+    heaviest side), ``_largest`` (that side's rows for the key).
     """
     tagged = reduce(
         lambda left, right: left.unionAll(right),
@@ -82,13 +79,49 @@ def hot_keys(
     split: Column = F.lit(n - 1)
     for i in reversed(range(n)):
         split = F.when(n_cols[i] == largest, F.lit(i)).otherwise(split)
-    slices = F.least(largest.cast("double"), F.ceil(rows / F.lit(float(rows_per_task))))
-    return (
-        stats.select(key, rows.alias("_rows"), split.alias("_split"), slices.cast("int").alias("_slices"))
-        .where(F.col("_rows") > F.lit(float(rows_per_task)))
-        .orderBy(F.col("_rows").desc(), F.col(key))
+    return stats.select(key, rows.alias("_rows"), split.alias("_split"), largest.cast("double").alias("_largest"))
+
+
+def balance_plan(
+    key_weights: Sequence[DataFrame],
+    key: str,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    min_tasks: int = 1,
+) -> tuple[list, int]:
+    """Decide the join's task count and its hot keys, in one pass over the key loads.
+
+    The task count is the larger of ``min_tasks`` and total rows /
+    ``rows_per_task``. A key producing more than a task's fair share (total
+    rows / tasks) is hot and gets about rows / share slices. Only the
+    ``max_hot_keys`` heaviest keys and one total reach the driver.
+
+    Returns (hot rows of (key, _split, _slices), task count).
+    """
+    loads = key_loads(key_weights, key)
+    key_type = loads.schema[key].dataType
+    top = (
+        loads.orderBy(F.col("_rows").desc(), F.col(key))
         .limit(max_hot_keys)
+        .withColumn("_total", F.lit(None).cast("double"))
     )
+    total = loads.agg(F.sum("_rows").alias("_total")).select(
+        F.lit(None).cast(key_type).alias(key),
+        F.lit(None).cast("double").alias("_rows"),
+        F.lit(None).cast("int").alias("_split"),
+        F.lit(None).cast("double").alias("_largest"),
+        "_total",
+    )
+    collected = top.unionByName(total).collect()
+    total_rows = next((r["_total"] for r in collected if r["_total"] is not None), None) or 0.0
+    tasks = max(min_tasks, math.ceil(total_rows / rows_per_task))
+    share = max(1.0, total_rows / tasks)
+    hot = [
+        (r[key], r["_split"], int(min(r["_largest"], math.ceil(r["_rows"] / share))))
+        for r in collected
+        if r["_total"] is None and r["_rows"] > share
+    ]
+    return hot, tasks
 
 
 def _salted(side: DataFrame, index: int, key: str, weight: str | None, hot: DataFrame) -> DataFrame:
@@ -151,10 +184,11 @@ def balanced_key_join(
     ``key_weights`` (one DataFrame per side with ``key`` and, optionally, a
     ``_weight`` column; rows without it count 1) is what the rows per key are
     counted from. Pass the raw key column of the table behind a side to count
-    from a narrow scan instead of computing the side twice. The hot-key
-    table is computed once, before the join is planned (at most
-    ``max_hot_keys`` rows reach the driver), so the join plan reads it as a
-    small local table. When no key is hot the sides are joined on ``key``.
+    from a narrow scan instead of computing the side twice. The balance plan
+    (task count and hot keys) is computed once, before the join is planned
+    (at most ``max_hot_keys`` rows reach the driver), so the join plan reads
+    the hot keys as a small local table. When no key is hot the sides are
+    joined on ``key``.
     """
     if len(sides) < 2:
         raise ValueError("a join needs at least two sides")
@@ -173,16 +207,22 @@ def balanced_key_join(
         ]
     if len(key_weights) != len(sides):
         raise ValueError("key_weights needs one DataFrame per side")
-    hot_plan = hot_keys(key_weights, key, rows_per_task, max_hot_keys).select(key, "_split", "_slices")
-    hot_rows = hot_plan.collect()
+    spark = sides[0].sparkSession
+    min_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot_rows, tasks = balance_plan(key_weights, key, rows_per_task, max_hot_keys, min_tasks)
 
+    # An explicit task count pins the join's partitioning: adaptive execution
+    # would otherwise merge partitions by input size, blind to the fan-out.
     if hot_rows:
-        spark = sides[0].sparkSession
-        hot = spark.createDataFrame(hot_rows, hot_plan.schema)
-        salted = [_salted(side, i, key, w, hot) for i, (side, w) in enumerate(zip(sides, weights))]
+        hot = spark.createDataFrame(hot_rows, f"`{key}` {sides[0].schema[key].dataType.simpleString()}, "
+                                              "_split int, _slices int")
+        salted = [
+            _salted(side, i, key, w, hot).repartition(tasks, key, "_salt")
+            for i, (side, w) in enumerate(zip(sides, weights))
+        ]
         joined = reduce(lambda left, right: left.join(right, [key, "_salt"]), salted)
     else:
-        joined = reduce(lambda left, right: left.join(right, key), sides)
+        joined = reduce(lambda left, right: left.join(right, key), [s.repartition(tasks, key) for s in sides])
 
     weight_cols = [F.col(w).cast("bigint") for w in weights if w is not None]
     total = reduce(lambda a, b: a * b, weight_cols) if weight_cols else F.lit(1).cast("bigint")

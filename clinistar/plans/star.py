@@ -132,7 +132,11 @@ def weighted_fact(
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
-    """Distinct fact rows (the eleven columns) with ``weight``, their number of copies."""
+    """Fact rows (the eleven columns) with ``weight``, their number of copies.
+
+    A row dealt out over several slices of a hot patient appears once per
+    slice; the weights of its parts add up to its number of copies.
+    """
     sides = fact_sides(tables, rows_per_task, max_hot_keys)
     combos = balanced_key_join(
         [s for s, _ in sides], "patient_id", [w for _, w in sides],
@@ -155,8 +159,12 @@ def fact_table(
 
 
 def fact_distinct(tables: Tables, **kwargs) -> DataFrame:
-    """Distinct rows of the fact table over its eleven columns."""
-    return weighted_fact(tables, **kwargs).select(*FACT_COLUMNS)
+    """Distinct rows of the fact table over its eleven columns.
+
+    A heavy row may be dealt out over several slices by the balanced join,
+    so the weighted rows are made distinct once more (a partial aggregate).
+    """
+    return weighted_fact(tables, **kwargs).select(*FACT_COLUMNS).distinct()
 
 
 def fact_fanout_by_patient(tables: Tables, **kwargs) -> DataFrame:
@@ -335,10 +343,15 @@ def _chain_columns(steps: int) -> list[str]:
     return cols
 
 
+# Rows of the join chain carry every source column, free-text findings
+# included, so a task gets fewer of them than of the narrow fact rows.
+CHAIN_ROWS_PER_TASK = 250_000
+
+
 def join_chain(
     tables: Tables,
     steps: int,
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    rows_per_task: int = CHAIN_ROWS_PER_TASK,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
     """The fact build's join chain up to step ``steps`` (1..5), all columns kept.

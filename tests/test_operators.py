@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clinistar.operators.keys import build_dimension, with_surrogate_key
 from clinistar.operators.mapping import apply_mapping, project_columns, rename_columns
-from clinistar.operators.skew_join import balanced_key_join, expand_weighted, hot_keys
+from clinistar.operators.skew_join import balance_plan, balanced_key_join, expand_weighted
 
 
 def test_surrogate_key_is_dense_and_repeatable(spark):
@@ -61,12 +61,13 @@ def test_balanced_join_equals_plain_join(spark, rows_per_task):
     assert actual == expected
 
 
-def test_hot_keys_picks_the_largest_side_to_split(spark):
+def test_balance_plan_picks_the_largest_side_to_split(spark):
     a = spark.createDataFrame([("h",)] * 50 + [("c",)], "k string")
     b = spark.createDataFrame([("h",)] * 2 + [("c",)], "k string")
-    hot = hot_keys([a, b], "k", rows_per_task=10).collect()
-    assert [(r.k, r._split) for r in hot] == [("h", 0)]
-    assert hot[0]._slices == 10
+    hot, tasks = balance_plan([a, b], "k", rows_per_task=10)
+    assert tasks == 11
+    assert [(k, split) for k, split, _ in hot] == [("h", 0)]
+    assert hot[0][2] == 11
 
 
 def test_weighted_join_multiplies_weights(spark):
