@@ -49,76 +49,99 @@ def duplicate_keys(tables: Tables, keys: Mapping[str, str] = PRIMARY_KEYS) -> Da
     return _union(out)
 
 
-def _parent_keys(tables: Tables, parent: str, column: str) -> DataFrame:
-    return (
-        tables[parent].where(F.col(column).isNotNull()).select(F.col(column).alias("_ref")).distinct()
-        .withColumn("_known", F.lit(True))
-    )
-
-
-def orphan_rows(tables: Tables, links: Sequence[tuple[str, str, str, str]] = FOREIGN_KEYS) -> DataFrame:
-    """Non-null foreign key values that match no parent key, with their number of child rows."""
-    out = []
-    for child, column, parent, parent_column in links:
-        counts = tables[child].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_ref")).agg(
-            F.count(F.lit(1)).alias("rows")
-        )
-        orphans = counts.join(_parent_keys(tables, parent, parent_column).select("_ref"), "_ref", "left_anti")
-        out.append(
-            orphans.select(
-                F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
-                F.col("_ref").alias("ref_value"), F.col("rows").cast("bigint"),
+def _tagged_keys(tables: Tables, pairs: Sequence[tuple[str, str]], tags: Sequence[str] | None = None) -> DataFrame:
+    """One row per source row and listed (table, column): table_name, column_name, _tag, _key."""
+    frames = []
+    for i, (table, column) in enumerate(pairs):
+        tag = tags[i] if tags else f"{table}.{column}"
+        frames.append(
+            tables[table].select(
+                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                F.lit(tag).alias("_tag"), F.col(column).cast("string").alias("_key"),
             )
         )
-    return _union(out)
+    return _union(frames)
 
 
-def _primary_audit(df: DataFrame, table: str, key: str, weight: str | None = None) -> DataFrame:
-    n = F.sum(F.col(weight)) if weight else F.count(F.lit(1))
-    per_key = df.groupBy(F.col(key).alias("_key")).agg(n.alias("_n"))
-    return per_key.agg(
-        F.coalesce(F.sum(F.when(F.col("_key").isNull(), F.col("_n"))), F.lit(0)).alias("null_keys"),
-        F.count_if(F.col("_key").isNotNull() & (F.col("_n") > 1)).alias("repeated_keys"),
-        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
-    ).select(
-        F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), F.lit("primary").alias("kind"),
-        F.col("null_keys").cast("bigint"), F.col("repeated_keys").cast("bigint"),
-        F.lit(0).cast("bigint").alias("orphans"), F.col("rows").cast("bigint"),
+def _reference_counts(tables: Tables, links: Sequence[tuple[str, str, str, str]]) -> DataFrame:
+    """Per foreign key and distinct reference value: child rows, and whether a parent holds it.
+
+    All constraints go through one aggregation and one join: child values
+    and parent keys are tagged with their parent (table, column) and joined
+    on (tag, value), one row per distinct value on each side. Null
+    references stay out of the join.
+    """
+    tags = [f"{parent}.{parent_column}" for _, _, parent, parent_column in links]
+    refs = _tagged_keys(tables, [(child, column) for child, column, _, _ in links], tags).groupBy(
+        "table_name", "column_name", "_tag", "_key"
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    parent_pairs = sorted({(parent, parent_column) for _, _, parent, parent_column in links})
+    parents = (
+        _tagged_keys(tables, parent_pairs)
+        .where(F.col("_key").isNotNull())
+        .select("_tag", "_key")
+        .distinct()
+        .withColumn("_known", F.lit(True))
     )
+    matched = refs.where(F.col("_key").isNotNull()).join(parents, ["_tag", "_key"], "left")
+    nulls = refs.where(F.col("_key").isNull()).withColumn("_known", F.lit(None).cast("boolean"))
+    return matched.unionByName(nulls)
 
 
-def _foreign_audit(tables: Tables, child: str, column: str, parent: str, parent_column: str) -> DataFrame:
-    counts = tables[child].groupBy(F.col(column).alias("_ref")).agg(F.count(F.lit(1)).alias("_n"))
-    non_null = counts.where(F.col("_ref").isNotNull()).join(
-        _parent_keys(tables, parent, parent_column), "_ref", "left"
-    )
-    nulls = counts.where(F.col("_ref").isNull()).withColumn("_known", F.lit(None).cast("boolean"))
-    both = non_null.unionByName(nulls)
-    return both.agg(
-        F.coalesce(F.sum(F.when(F.col("_ref").isNull(), F.col("_n"))), F.lit(0)).alias("null_keys"),
-        F.coalesce(
-            F.sum(F.when(F.col("_ref").isNotNull() & F.col("_known").isNull(), F.col("_n"))), F.lit(0)
-        ).alias("orphans"),
-        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
-    ).select(
-        F.lit(child).alias("table_name"), F.lit(column).alias("column_name"), F.lit("foreign").alias("kind"),
-        F.col("null_keys").cast("bigint"), F.lit(0).cast("bigint").alias("repeated_keys"),
-        F.col("orphans").cast("bigint"), F.col("rows").cast("bigint"),
+def orphan_rows(tables: Tables, links: Sequence[tuple[str, str, str, str]] = FOREIGN_KEYS) -> DataFrame:
+    """Non-null foreign key values that match no parent key, with their number of child rows."""
+    refs = _reference_counts(tables, links)
+    return refs.where(F.col("_key").isNotNull() & F.col("_known").isNull()).select(
+        "table_name", "column_name", F.col("_key").alias("ref_value"), F.col("_n").cast("bigint").alias("rows")
     )
 
 
 def key_audit(tables: Tables, weighted_fact: DataFrame | None = None) -> DataFrame:
     """Violations of the declared primary and foreign keys, one row per constraint.
 
-    ``weighted_fact`` (distinct fact rows with a ``weight`` column) adds the
-    fact table's record_id as a primary key, counted over the fact's rows
-    without writing its repeated rows out.
+    ``weighted_fact`` (fact rows with a ``weight`` column) adds the fact
+    table's record_id as a primary key, counted over the fact's rows without
+    writing its repeated rows out. Primary keys of all tables share one
+    aggregation; foreign keys share one aggregation and one join.
     """
-    audits = [_primary_audit(tables[t], t, k) for t, k in PRIMARY_KEYS.items()]
+    per_key = _tagged_keys(tables, list(PRIMARY_KEYS.items())).groupBy("table_name", "column_name", "_key").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    if weighted_fact is not None:
+        per_key = per_key.unionByName(
+            weighted_fact.groupBy(F.col("record_id").alias("_key")).agg(F.sum("weight").alias("_n")).select(
+                F.lit("fact_table").alias("table_name"), F.lit("record_id").alias("column_name"), "_key", "_n"
+            )
+        )
+    primary = per_key.groupBy("table_name", "column_name").agg(
+        F.coalesce(F.sum(F.when(F.col("_key").isNull(), F.col("_n"))), F.lit(0)).alias("null_keys"),
+        F.count_if(F.col("_key").isNotNull() & (F.col("_n") > 1)).alias("repeated_keys"),
+        F.lit(0).alias("orphans"),
+        F.sum("_n").alias("rows"),
+    ).withColumn("kind", F.lit("primary"))
+    foreign = _reference_counts(tables, FOREIGN_KEYS).groupBy("table_name", "column_name").agg(
+        F.coalesce(F.sum(F.when(F.col("_key").isNull(), F.col("_n"))), F.lit(0)).alias("null_keys"),
+        F.lit(0).alias("repeated_keys"),
+        F.coalesce(F.sum(F.when(F.col("_key").isNotNull() & F.col("_known").isNull(), F.col("_n"))), F.lit(0)).alias(
+            "orphans"
+        ),
+        F.sum("_n").alias("rows"),
+    ).withColumn("kind", F.lit("foreign"))
+    declared = [(t, c, "primary") for t, c in PRIMARY_KEYS.items()]
     if weighted_fact is not None:
-        audits.append(_primary_audit(weighted_fact, "fact_table", "record_id", weight="weight"))
-    audits += [_foreign_audit(tables, *link) for link in FOREIGN_KEYS]
-    return _union(audits)
+        declared.append(("fact_table", "record_id", "primary"))
+    declared += [(child, column, "foreign") for child, column, _, _ in FOREIGN_KEYS]
+    # Every declared constraint gets its row, also over an empty table.
+    constraints = F.broadcast(
+        tables[next(iter(tables))].sparkSession.createDataFrame(
+            declared, "table_name string, column_name string, kind string"
+        )
+    )
+    found = primary.unionByName(foreign)
+    return constraints.join(found, ["table_name", "column_name", "kind"], "left").select(
+        "table_name", "column_name", "kind",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("null_keys", "repeated_keys", "orphans", "rows")],
+    )
 
 
 def quarantine_admissions(records: DataFrame, patients: DataFrame) -> DataFrame:

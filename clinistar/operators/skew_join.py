@@ -172,6 +172,7 @@ def balanced_key_join(
     key_weights: Sequence[DataFrame] | None = None,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    pin_tasks: bool = True,
 ) -> DataFrame:
     """Inner-join ``sides`` on ``key`` (non-null, exact equality), balancing hot keys.
 
@@ -189,6 +190,10 @@ def balanced_key_join(
     (at most ``max_hot_keys`` rows reach the driver), so the join plan reads
     the hot keys as a small local table. When no key is hot the sides are
     joined on ``key``.
+
+    With ``pin_tasks`` (for results that are expanded into their rows) the
+    join runs on the planned task count. Without it, Spark plans the join
+    from input sizes as usual, which suits results that stay weighted.
     """
     if len(sides) < 2:
         raise ValueError("a join needs at least two sides")
@@ -216,13 +221,13 @@ def balanced_key_join(
     if hot_rows:
         hot = spark.createDataFrame(hot_rows, f"`{key}` {sides[0].schema[key].dataType.simpleString()}, "
                                               "_split int, _slices int")
-        salted = [
-            _salted(side, i, key, w, hot).repartition(tasks, key, "_salt")
-            for i, (side, w) in enumerate(zip(sides, weights))
-        ]
+        salted = [_salted(side, i, key, w, hot) for i, (side, w) in enumerate(zip(sides, weights))]
+        if pin_tasks:
+            salted = [s.repartition(tasks, key, "_salt") for s in salted]
         joined = reduce(lambda left, right: left.join(right, [key, "_salt"]), salted)
     else:
-        joined = reduce(lambda left, right: left.join(right, key), [s.repartition(tasks, key) for s in sides])
+        plain = [s.repartition(tasks, key) for s in sides] if pin_tasks else list(sides)
+        joined = reduce(lambda left, right: left.join(right, key), plain)
 
     weight_cols = [F.col(w).cast("bigint") for w in weights if w is not None]
     total = reduce(lambda a, b: a * b, weight_cols) if weight_cols else F.lit(1).cast("bigint")

@@ -131,6 +131,7 @@ def weighted_fact(
     tables: Tables,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    pin_tasks: bool = False,
 ) -> DataFrame:
     """Fact rows (the eleven columns) with ``weight``, their number of copies.
 
@@ -141,7 +142,7 @@ def weighted_fact(
     combos = balanced_key_join(
         [s for s, _ in sides], "patient_id", [w for _, w in sides],
         key_weights=patient_keys(tables, [_link_weights(sides[0][0]), *FACT_SIDE_TABLES]),
-        rows_per_task=rows_per_task, max_hot_keys=max_hot_keys,
+        rows_per_task=rows_per_task, max_hot_keys=max_hot_keys, pin_tasks=pin_tasks,
     )
     return combos.select(*FACT_COLUMNS, "weight")
 
@@ -153,7 +154,7 @@ def fact_table(
     rows_per_piece: int | None = None,
 ) -> DataFrame:
     """The fact table: every combination, repeated rows included."""
-    weighted = weighted_fact(tables, rows_per_task, max_hot_keys)
+    weighted = weighted_fact(tables, rows_per_task, max_hot_keys, pin_tasks=True)
     kwargs = {"rows_per_piece": rows_per_piece} if rows_per_piece else {}
     return expand_weighted(weighted, **kwargs).select(*FACT_COLUMNS)
 
