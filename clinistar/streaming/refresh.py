@@ -1,7 +1,7 @@
 """Keeping the star current as raw files arrive.
 
 Each source table has its own ingest stream (see ``ingest``) appending newly
-delivered files to an ingested table. After a round of ingestion the whole
+delivered files to an ingested table. After each ingestion pass the whole
 star is rebuilt, in batch, over everything ingested so far and published as
 Parquet; generated keys are renumbered by each rebuild. Only ingestion is
 incremental, so a run with no new files rebuilds the same star.
@@ -27,7 +27,7 @@ def layout(root: str, table: str) -> tuple[str, str, str]:
     return f"{base}/raw/{LANDED_NAMES[table]}", f"{base}/ingested/{table}", f"{base}/checkpoints/{table}"
 
 
-def ingest_round(spark: SparkSession, root: str, tables: Sequence[str] = SOURCE_TABLES) -> None:
+def ingest_pass(spark: SparkSession, root: str, tables: Sequence[str] = SOURCE_TABLES) -> None:
     """Run every table's ingest stream once over the files delivered so far."""
     for table in tables:
         raw, target, checkpoint = layout(root, table)

@@ -1,4 +1,4 @@
-"""Running a reference SQL statement in DuckDB and comparing rows as multisets."""
+"""Running an SQL oracle in DuckDB and comparing rows as multisets."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ LIBRARY = Path(__file__).resolve().parents[1] / "clinistar"
 
 
 def library_sql() -> dict[str, Path]:
-    """Every reference statement in the library, by query name."""
+    """Every SQL oracle kept beside the library code, by query name."""
     return {p.stem: p for p in sorted(LIBRARY.glob("*/*.sql"))}
 
 

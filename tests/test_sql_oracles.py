@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns the statement's rows, as a multiset.
+"""Every job with an SQL oracle returns the oracle's rows, as a multiset.
 
 The statements run in DuckDB over the same Parquet tables; the jobs run in
 Spark. Both the small tables and the odd tables (nulls, repeated rows,
@@ -17,7 +17,7 @@ SQL = library_sql()
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_sql_oracle(spark, name, folder):
     from conftest import data_dir
 
     source = data_dir(folder)
@@ -30,7 +30,7 @@ def test_job_matches_reference_sql(spark, name, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_balanced_paths_match_reference_sql(spark, folder):
+def test_balanced_paths_match_sql_oracle(spark, folder):
     """With a tiny per-task budget every busy patient is split over slices; rows stay exact."""
     from conftest import data_dir
 
