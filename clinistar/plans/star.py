@@ -282,40 +282,49 @@ def trial_enrolment_status(tables: Tables) -> DataFrame:
 def star_link_audit(tables: Tables, **kwargs) -> DataFrame:
     """Per fact-to-dimension link: distinct fact values, unmatched, multi-matched, joined rows.
 
-    Works on one row per distinct value on each side, so no link value can
-    skew the join however often it occurs in the fact.
+    All six links share one aggregation per side: each weighted fact row is
+    unpivoted into its six (link, value) pairs, each dimension row into its
+    link value, and the two are joined on (link, value) with one row per
+    distinct value on each side, so no value can skew the join however
+    often it occurs in the fact.
     """
     weighted = weighted_fact(tables, **kwargs)
-    dim_rows: dict[str, DataFrame] = {"patient_dim": patient_dim(tables["patients_data"])}
-    for name, (source, columns, _) in KEYED_DIMENSIONS.items():
-        dim_rows[name] = distinct_rows(tables[source], columns)
-    audits = []
+    pairs = F.array(
+        *[F.struct(F.lit(fact_column).alias("_link"), F.col(fact_column).alias("_value")) for fact_column, _, _ in STAR_LINKS]
+    )
+    fact_values = (
+        weighted.select(F.col("weight"), F.inline(pairs))
+        .where(F.col("_value").isNotNull())
+        .groupBy("_link", "_value")
+        .agg(F.sum("weight").alias("_fact_rows"))
+    )
+    dim_frames = []
     for fact_column, dim_table, dim_column in STAR_LINKS:
-        fact_values = weighted.where(F.col(fact_column).isNotNull()).groupBy(
-            F.col(fact_column).alias("_value")
-        ).agg(F.sum("weight").alias("_fact_rows"))
-        dim_values = dim_rows[dim_table].groupBy(F.col(dim_column).alias("_value")).agg(
-            F.count(F.lit(1)).alias("_dim_rows")
-        )
-        joined = fact_values.join(dim_values, "_value", "left")
-        audits.append(
-            joined.agg(
-                F.count(F.lit(1)).alias("fact_values"),
-                F.count_if(F.col("_dim_rows").isNull()).alias("unmatched"),
-                F.count_if(F.col("_dim_rows") > 1).alias("multi"),
-                F.coalesce(F.sum(F.col("_fact_rows") * F.coalesce(F.col("_dim_rows"), F.lit(0))), F.lit(0)).alias(
-                    "joined_rows"
-                ),
-            ).select(
-                F.lit(fact_column).alias("fact_column"), F.lit(dim_table).alias("dim_table"),
-                F.col("fact_values").cast("bigint"), F.col("unmatched").cast("bigint"),
-                F.col("multi").cast("bigint"), F.col("joined_rows").cast("bigint"),
-            )
-        )
-    out = audits[0]
-    for audit in audits[1:]:
-        out = out.unionByName(audit)
-    return out
+        if dim_table == "patient_dim":
+            rows = patient_dim(tables["patients_data"])
+        else:
+            source, columns, _ = KEYED_DIMENSIONS[dim_table]
+            rows = distinct_rows(tables[source], columns)
+        dim_frames.append(rows.select(F.lit(fact_column).alias("_link"), F.col(dim_column).alias("_value")))
+    dim_values = dim_frames[0]
+    for frame in dim_frames[1:]:
+        dim_values = dim_values.unionByName(frame)
+    dim_counts = dim_values.groupBy("_link", "_value").agg(F.count(F.lit(1)).alias("_dim_rows"))
+    joined = fact_values.join(dim_counts, ["_link", "_value"], "left")
+    per_link = joined.groupBy("_link").agg(
+        F.count(F.lit(1)).alias("fact_values"),
+        F.count_if(F.col("_dim_rows").isNull()).alias("unmatched"),
+        F.count_if(F.col("_dim_rows") > 1).alias("multi"),
+        F.sum(F.col("_fact_rows") * F.coalesce(F.col("_dim_rows"), F.lit(0))).alias("joined_rows"),
+    )
+    links = fact_values.sparkSession.createDataFrame(
+        [(c, d) for c, d, _ in STAR_LINKS], "fact_column string, dim_table string"
+    )
+    # Every link gets its row, also when the fact is empty.
+    return F.broadcast(links).join(per_link, links.fact_column == per_link._link, "left").select(
+        "fact_column", "dim_table",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("fact_values", "unmatched", "multi", "joined_rows")],
+    )
 
 
 # The join chain of the fact build, with every source column kept.
