@@ -19,13 +19,13 @@ US_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 def parse_iso_date(col: Column | str) -> Column:
     """The date of a text that is exactly a valid ``yyyy-MM-dd`` date, else null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(ISO_PATTERN), F.call_function("try_to_date", c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(ISO_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def parse_us_date(col: Column | str) -> Column:
     """The date of a text that is exactly a valid ``MM/dd/yyyy`` date, else null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(US_PATTERN), F.call_function("try_to_date", c, F.lit("MM/dd/yyyy")))
+    return F.when(c.rlike(US_PATTERN), F.try_to_date(c, "MM/dd/yyyy"))
 
 
 def date_form(col: Column | str) -> Column:

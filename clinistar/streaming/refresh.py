@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from clinistar.plans import star
 from clinistar.plans.warehouse import build_star
 from clinistar.schemas import LANDED_NAMES, SOURCE_COLUMNS, SOURCE_TABLES
+from clinistar.session import run_concurrently
 from clinistar.sinks.files import table_folder, write_table
 from clinistar.streaming.ingest import ingest_available, read_ingested
 
@@ -27,12 +28,19 @@ def layout(root: str, table: str) -> tuple[str, str, str]:
     return f"{base}/raw/{LANDED_NAMES[table]}", f"{base}/ingested/{table}", f"{base}/checkpoints/{table}"
 
 
-def ingest_pass(spark: SparkSession, root: str, tables: Sequence[str] = SOURCE_TABLES) -> None:
-    """Run every table's ingest stream once over the files delivered so far."""
-    for table in tables:
+def ingest_pass(spark: SparkSession, root: str, tables: Sequence[str] = SOURCE_TABLES, workers: int = 6) -> None:
+    """Run every table's ingest stream once over the files delivered so far.
+
+    The streams are independent queries with their own checkpoints, so they
+    run side by side.
+    """
+
+    def ingest(table: str) -> None:
         raw, target, checkpoint = layout(root, table)
         ingest_available(spark, raw, SOURCE_COLUMNS[table], target, checkpoint)
 
+    run_concurrently({t: (lambda t=t: ingest(t)) for t in tables}, workers)
+
 
 def ingested_tables(spark: SparkSession, root: str, tables: Sequence[str] = SOURCE_TABLES) -> dict[str, DataFrame]:
     """Everything ingested so far, per source table."""
@@ -63,15 +71,14 @@ def star_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 def refresh_star(spark: SparkSession, root: str, out_root: str) -> DataFrame:
     """Rebuild and publish (Parquet) the star over all ingested rows; returns rows per table."""
     built = build_star(ingested_tables(spark, root))
-    counts = []
-    for name, df in built.items():
-        path = table_folder(out_root, "parquet", name)
-        write_table(df, path, "parquet")
-        counts.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
-                F.lit(name).alias("table_name"), "row_count"
-            )
+    paths = {name: table_folder(out_root, "parquet", name) for name in built}
+    run_concurrently({name: (lambda n=name: write_table(built[n], paths[n], "parquet")) for name in built})
+    counts = [
+        spark.read.parquet(path).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count"
         )
+        for name, path in paths.items()
+    ]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
