@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clinistar.operators import keys, mapping, profile, quality
-from clinistar.plans import catalog, star, warehouse
+from clinistar.plans import catalog, reports, star, warehouse
 from clinistar.session import new_work_folder
 from clinistar.sinks import files, landing
 from clinistar.sources import raw_zone
@@ -332,3 +332,11 @@ def catalog_update(spark: SparkSession, source_dir: str) -> DataFrame:
     name = catalog.register_table(spark, "patient_dim_widened", path, "parquet")
     catalog.widen_and_append(spark, name, dim)
     return spark.table(name)
+
+
+# Operational reports
+
+
+def length_of_stay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per diagnosis: usable stays and their length in days (min, mean, approximate median, max)."""
+    return reports.length_of_stay(read_table(spark, source_dir, "medical_records"))

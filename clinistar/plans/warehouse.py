@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from clinistar.operators.mapping import apply_mapping, identity_mapping
 from clinistar.plans import star
 from clinistar.plans.catalog import catalog_name, create_database, register_table
-from clinistar.schemas import LANDED_NAMES, SOURCE_COLUMNS, STAR_TABLES
+from clinistar.schemas import LANDED_NAMES, SOURCE_COLUMNS
 from clinistar.session import run_concurrently
 from clinistar.sinks.files import FORMATS, read_back, write_formats, write_table
 from clinistar.sinks.landing import landed_path
@@ -218,18 +218,3 @@ def format_parity(spark: SparkSession, folders: Mapping[str, Mapping[str, str]])
 def star_query_catalog(spark: SparkSession, database: str) -> DataFrame:
     """The trial and gender question over the catalogued Parquet star."""
     return spark.sql(STAR_QUERY_CATALOG_SQL.format(database=f"`{database}`"))
-
-
-__all__ = [
-    "STAR_TABLES",
-    "build_star",
-    "catalog_counts",
-    "conform",
-    "format_parity",
-    "publish_star",
-    "published_counts",
-    "read_raw_extracts",
-    "register_star",
-    "run_star_etl",
-    "star_query_catalog",
-]
