@@ -13,7 +13,7 @@ shuffle; a joined row's weight is the product of its side weights.
 
 1. Per key, the rows it will produce are counted exactly: the product over
    sides of the key's total weight (partial aggregates; one row per key).
-2. The join runs on max(shuffle partitions, total rows / ``rows_per_task``)
+2. The join runs on max(cluster cores, total rows / ``rows_per_task``)
    tasks. Keys producing more than a task's fair share are hot. At most
    ``max_hot_keys`` of the heaviest keys are considered, so the hot-key table
    has a proven size bound; it is computed once and broadcast. Keys beyond
@@ -48,6 +48,14 @@ def weigh(df: DataFrame, columns: Sequence[str], weight: str) -> DataFrame:
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(weight))
 
 
+def cluster_cores(spark) -> int:
+    """Task slots of the cluster: the least number of tasks worth splitting work into."""
+    try:
+        return max(1, int(spark.sparkContext.defaultParallelism))
+    except Exception:  # sessions without a local context (Spark Connect)
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def key_loads(key_weights: Sequence[DataFrame], key: str) -> DataFrame:
     """Rows each key will produce, with the heaviest side to split.
 
@@ -213,8 +221,7 @@ def balanced_key_join(
     if len(key_weights) != len(sides):
         raise ValueError("key_weights needs one DataFrame per side")
     spark = sides[0].sparkSession
-    min_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot_rows, tasks = balance_plan(key_weights, key, rows_per_task, max_hot_keys, min_tasks)
+    hot_rows, tasks = balance_plan(key_weights, key, rows_per_task, max_hot_keys, cluster_cores(spark))
 
     # An explicit task count pins the join's partitioning: adaptive execution
     # would otherwise merge partitions by input size, blind to the fan-out.
