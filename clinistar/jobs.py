@@ -319,7 +319,9 @@ def catalog_discover(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_work_folder(spark, "catalog_discover")
     path = files.table_folder(root, "parquet", "patient_dim")
     files.write_table(star.patient_dim(read_table(spark, source_dir, "patients_data")), path, "parquet")
-    name = catalog.register_table(spark, "patient_dim_discovered", path, "parquet")
+    catalog.register_table(spark, "patient_dim_discovered", path, "parquet")
+    # Registering again, from a fresh session and the path alone, replaces the entry.
+    name = catalog.register_table(spark.newSession(), "patient_dim_discovered", path, "parquet")
     return spark.table(name)
 
 

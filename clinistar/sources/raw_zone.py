@@ -75,3 +75,14 @@ def header_check(deliveries: DataFrame) -> DataFrame:
     return checked.select("file_path", "table_name", "header_columns", problem.alias("problem")).where(
         F.col("problem").isNotNull()
     )
+
+
+def position_bound_files(deliveries: DataFrame) -> DataFrame:
+    """Current files safe to load by column position: their header is exactly the declared list.
+
+    Files reported by ``header_check`` are kept out (quarantined from
+    position-bound loads); ``read_csv_by_header`` reads them by name instead.
+    Columns: file_path, table_name, delivery_seq, arrived_at, content.
+    """
+    differing = header_check(deliveries).select("file_path")
+    return current_files(deliveries).join(differing, "file_path", "left_anti")

@@ -163,3 +163,16 @@ def test_incremental_ingest_takes_each_file_once(spark):
     ingest_available(spark, raw, columns, target, checkpoint)  # a restart from the checkpoint
     rows = sorted(tuple(r) for r in read_ingested(spark, target, columns).collect())
     assert rows == [("1", "x"), ("2", "m\nl"), ("3", "y")]
+
+
+def test_position_bound_files_leave_out_differing_headers(spark):
+    deliveries = spark.createDataFrame(
+        [
+            (1, "raw/patients_data/a.csv", "patients_data", datetime.datetime(2024, 1, 1),
+             "patient_id,first_name,last_name,date_of_birth,gender,ethnicity,address,contact_number\n1,a,b,c,d,e,f,g\n"),
+            (2, "raw/patients_data/b.csv", "patients_data", datetime.datetime(2024, 1, 2),
+             "first_name,patient_id,last_name,date_of_birth,gender,ethnicity,address,contact_number\na,1,b,c,d,e,f,g\n"),
+        ],
+        "delivery_seq long, file_path string, table_name string, arrived_at timestamp, content string",
+    )
+    assert [r.file_path for r in raw_zone.position_bound_files(deliveries).collect()] == ["raw/patients_data/a.csv"]
