@@ -61,14 +61,18 @@ def read_csv(
     columns: Sequence[str],
     recursive: bool = False,
     check_header: bool = True,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read CSV files whose header lists ``columns`` in order, as all-text columns.
 
     With ``check_header`` the reader compares each file's header with the
     declared names and fails on a difference instead of silently binding
-    values to the wrong columns.
+    values to the wrong columns. A multi-line file is read whole by one
+    task; when a producer guarantees that no value holds a line break,
+    ``multi_line=False`` lets Spark split large files across tasks.
     """
     reader = spark.read.schema(text_schema(list(columns))).options(**CSV_READ_OPTIONS)
+    reader = reader.option("multiLine", "true" if multi_line else "false")
     reader = reader.option("enforceSchema", "false" if check_header else "true")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")

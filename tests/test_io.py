@@ -176,3 +176,16 @@ def test_position_bound_files_leave_out_differing_headers(spark):
         "delivery_seq long, file_path string, table_name string, arrived_at timestamp, content string",
     )
     assert [r.file_path for r in raw_zone.position_bound_files(deliveries).collect()] == ["raw/patients_data/a.csv"]
+
+
+def test_single_line_reads_split_large_files(spark):
+    path = os.path.join(_scratch(), "flat.csv")
+    _write(path, "id,t\n" + "".join(f"{i},v{i}\n" for i in range(20000)))
+    df = read_csv(spark, path, ["id", "t"], multi_line=False)
+    assert df.count() == 20000
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        assert read_csv(spark, path, ["id", "t"], multi_line=False).rdd.getNumPartitions() > 1
+        assert read_csv(spark, path, ["id", "t"]).rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
