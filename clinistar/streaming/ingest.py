@@ -27,16 +27,24 @@ from clinistar.session import path_exists
 from clinistar.sources.csv import CSV_READ_OPTIONS, bind_by_header
 
 
-def file_stream(spark: SparkSession, source_dir: str, width: int) -> DataFrame:
-    """A stream of CSV records (headers included) as positional text cells, with their file."""
+def file_stream(
+    spark: SparkSession, source_dir: str, width: int, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A stream of CSV records (headers included) as positional text cells, with their file.
+
+    ``max_files_per_trigger`` bounds a micro-batch, so a large backlog is
+    taken in several bounded batches instead of one.
+    """
     options = {**CSV_READ_OPTIONS, "header": "false"}
-    stream = (
+    reader = (
         spark.readStream.schema(text_schema([f"_c{i}" for i in range(width)]))
         .options(**options)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
-        .csv(source_dir)
     )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    stream = reader.csv(source_dir)
     return stream.select("*", F.col("_metadata.file_path").alias("_file"))
 
 
@@ -58,6 +66,7 @@ def start_ingest(
     width: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start ingesting new CSV files under ``source_dir`` into ``target``.
 
@@ -66,7 +75,7 @@ def start_ingest(
     """
     width = width or 2 * len(columns)
     writer = (
-        file_stream(spark, source_dir, width)
+        file_stream(spark, source_dir, width, max_files_per_trigger)
         .writeStream.foreachBatch(_writer(list(columns), width, target))
         .option("checkpointLocation", checkpoint)
     )
@@ -84,9 +93,13 @@ def ingest_available(
     target: str,
     checkpoint: str,
     width: int | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Take every file delivered so far and stop (one scheduled run)."""
-    query = start_ingest(spark, source_dir, columns, target, checkpoint, width, available_now=True)
+    query = start_ingest(
+        spark, source_dir, columns, target, checkpoint, width, available_now=True,
+        max_files_per_trigger=max_files_per_trigger,
+    )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -189,3 +189,13 @@ def test_single_line_reads_split_large_files(spark):
         assert read_csv(spark, path, ["id", "t"]).rdd.getNumPartitions() == 1
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_incremental_ingest_in_bounded_batches(spark):
+    root = _scratch()
+    raw, target, checkpoint = f"{root}/raw/t", f"{root}/ingested", f"{root}/checkpoint"
+    for i in range(5):
+        _write(f"{raw}/2024/01/0{i + 1}/f{i}.csv", f"id,t\n{i},v{i}\n")
+    ingest_available(spark, raw, ["id", "t"], target, checkpoint, max_files_per_trigger=2)
+    assert sorted(r.id for r in read_ingested(spark, target, ["id", "t"]).collect()) == ["0", "1", "2", "3", "4"]
+    assert len([d for d in os.listdir(target) if d.startswith("batch_id=")]) == 3
