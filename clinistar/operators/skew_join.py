@@ -11,8 +11,10 @@ Sides are pre-aggregated to distinct rows carrying a weight (the number of
 source rows each stands for), so exact copies collapse map-side before any
 shuffle; a joined row's weight is the product of its side weights.
 
-1. Per key, the rows it will produce are counted exactly: the product over
-   sides of the key's total weight (partial aggregates; one row per key).
+1. Per key, the rows it will produce are counted: the product over sides of
+   the key's rows (partial aggregates over narrow key scans; one row per
+   key). Counts only steer the balance, so an estimate for a side is enough:
+   a key counted too high is split more than needed, too low less.
 2. The join runs on max(cluster cores, total rows / ``rows_per_task``)
    tasks. Keys producing more than a task's fair share are hot. At most
    ``max_hot_keys`` of the heaviest keys are considered, so the hot-key table
@@ -193,7 +195,8 @@ def balanced_key_join(
     ``key_weights`` (one DataFrame per side with ``key`` and, optionally, a
     ``_weight`` column; rows without it count 1) is what the rows per key are
     counted from. Pass the raw key column of the table behind a side to count
-    from a narrow scan instead of computing the side twice. The balance plan
+    from a narrow scan instead of computing the side twice; an estimate is
+    enough, since the counts only steer the balance. The balance plan
     (task count and hot keys) is computed once, before the join is planned
     (at most ``max_hot_keys`` rows reach the driver), so the join plan reads
     the hot keys as a small local table. When no key is hot the sides are

@@ -120,11 +120,10 @@ def patient_keys(tables: Tables, names: list[str | DataFrame]) -> list[DataFrame
     return [tables[n].select("patient_id") if isinstance(n, str) else n for n in names]
 
 
-def _link_weights(links: DataFrame) -> DataFrame:
-    return links.select("patient_id", F.col("_w_links").alias("_weight"))
-
-
-FACT_SIDE_TABLES = ["patients_data", "imaging_results", "medical_records", "lab_results"]
+# The table behind each fact side, in side order; hot patients are counted
+# from their raw patient_id columns. Enrolments are counted before the trial
+# lookup, which is close enough to steer the balance.
+FACT_SIDE_TABLES = ["trial_participants", "patients_data", "imaging_results", "medical_records", "lab_results"]
 
 
 def weighted_fact(
@@ -141,7 +140,7 @@ def weighted_fact(
     sides = fact_sides(tables, rows_per_task, max_hot_keys)
     combos = balanced_key_join(
         [s for s, _ in sides], "patient_id", [w for _, w in sides],
-        key_weights=patient_keys(tables, [_link_weights(sides[0][0]), *FACT_SIDE_TABLES]),
+        key_weights=patient_keys(tables, FACT_SIDE_TABLES),
         rows_per_task=rows_per_task, max_hot_keys=max_hot_keys, pin_tasks=pin_tasks,
     )
     return combos.select(*FACT_COLUMNS, "weight")
@@ -218,7 +217,7 @@ def fact_with_patient(
     sides = fact_sides(tables, rows_per_task, max_hot_keys)
     attrs = weigh(tables["patients_data"], PATIENT_DIM_COLUMNS, "_w_attrs")
     sides.insert(2, (attrs, "_w_attrs"))
-    names = [_link_weights(sides[0][0]), "patients_data", "patients_data", *FACT_SIDE_TABLES[1:]]
+    names = FACT_SIDE_TABLES[:2] + ["patients_data"] + FACT_SIDE_TABLES[2:]
     combos = balanced_key_join(
         [s for s, _ in sides], "patient_id", [w for _, w in sides],
         key_weights=patient_keys(tables, names),
@@ -386,7 +385,7 @@ def join_chain(
             (F.col("_w_enrol") * F.col("_w_trial")).alias("_w4"),
         )
         sides.append((linked, "_w4"))
-        counted.append(linked.select("patient_id", F.col("_w4").alias("_weight")))
+        counted.append("trial_participants")
     combos = balanced_key_join(
         [s for s, _ in sides], "patient_id", [w for _, w in sides],
         key_weights=patient_keys(tables, counted),
