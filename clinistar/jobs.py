@@ -184,7 +184,7 @@ def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violations of the declared primary and foreign keys, the fact table's included."""
     tables = _tables(spark, source_dir)
-    return quality.key_audit(tables, star.weighted_fact(tables))
+    return quality.key_audit(tables, star.fact_rows_by_value(tables, "record_id"))
 
 
 def key_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:

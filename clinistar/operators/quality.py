@@ -96,21 +96,23 @@ def orphan_rows(tables: Tables, links: Sequence[tuple[str, str, str, str]] = FOR
     )
 
 
-def key_audit(tables: Tables, weighted_fact: DataFrame | None = None) -> DataFrame:
+def key_audit(tables: Tables, fact_record_rows: DataFrame | None = None) -> DataFrame:
     """Violations of the declared primary and foreign keys, one row per constraint.
 
-    ``weighted_fact`` (fact rows with a ``weight`` column) adds the fact
-    table's record_id as a primary key, counted over the fact's rows without
-    writing its repeated rows out. Primary keys of all tables share one
-    aggregation; foreign keys share one aggregation and one join.
+    ``fact_record_rows`` (one row per fact record_id value, null included,
+    with ``_value`` and ``_fact_rows``) adds the fact table's record_id as a
+    primary key, counted over the fact's rows without building the fact.
+    Primary keys of all tables share one aggregation; foreign keys share one
+    aggregation and one join.
     """
     per_key = _tagged_keys(tables, list(PRIMARY_KEYS.items())).groupBy("table_name", "column_name", "_key").agg(
         F.count(F.lit(1)).alias("_n")
     )
-    if weighted_fact is not None:
+    if fact_record_rows is not None:
         per_key = per_key.unionByName(
-            weighted_fact.groupBy(F.col("record_id").alias("_key")).agg(F.sum("weight").alias("_n")).select(
-                F.lit("fact_table").alias("table_name"), F.lit("record_id").alias("column_name"), "_key", "_n"
+            fact_record_rows.select(
+                F.lit("fact_table").alias("table_name"), F.lit("record_id").alias("column_name"),
+                F.col("_value").alias("_key"), F.col("_fact_rows").alias("_n"),
             )
         )
     primary = per_key.groupBy("table_name", "column_name").agg(
@@ -128,7 +130,7 @@ def key_audit(tables: Tables, weighted_fact: DataFrame | None = None) -> DataFra
         F.sum("_n").alias("rows"),
     ).withColumn("kind", F.lit("foreign"))
     declared = [(t, c, "primary") for t, c in PRIMARY_KEYS.items()]
-    if weighted_fact is not None:
+    if fact_record_rows is not None:
         declared.append(("fact_table", "record_id", "primary"))
     declared += [(child, column, "foreign") for child, column, _, _ in FOREIGN_KEYS]
     # Every declared constraint gets its row, also over an empty table.

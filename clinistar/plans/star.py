@@ -14,13 +14,16 @@ It is built in two steps:
 2. ``fact_table``: ``expand_weighted`` writes every combination out ``weight``
    times in balanced pieces.
 
-Reports that only need distinct values or counts (distinct fact rows, link
-audits, key audits, the trial and gender question) read the weighted form
-and never generate the repeated rows.
+Distinct fact rows read the weighted form and never generate the repeated
+rows. Reports that only need fact rows per value of one column (link and key
+audits) do not build the fact at all: ``fact_rows_by_value`` multiplies one
+side's per-patient counts by the patient's other side counts.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -196,6 +199,73 @@ def fact_fanout_by_patient(tables: Tables, **kwargs) -> DataFrame:
     )
 
 
+def patient_factors(tables: Tables) -> DataFrame:
+    """Per patient in the fact: the rows of each side that multiply into it.
+
+    One row per patient with records, registrations, images, labs and trial
+    links all above zero. Columns: patient_id and one count per side.
+    """
+
+    def per_patient(df: DataFrame, name: str) -> DataFrame:
+        return df.where(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
+            F.count(F.lit(1)).cast("bigint").alias(name)
+        )
+
+    links = trial_links(tables["trial_participants"], tables["clinical_trials"])
+    out = links.groupBy("patient_id").agg(F.sum("weight").cast("bigint").alias("trial_links"))
+    for table, name in [
+        ("patients_data", "patient_rows"), ("imaging_results", "images"),
+        ("medical_records", "records"), ("lab_results", "labs"),
+    ]:
+        out = out.join(per_patient(tables[table], name), "patient_id")
+    return out
+
+
+# Where each fact column comes from: (side table, count column of that side).
+_FACT_COLUMN_SIDES = {
+    "record_id": ("medical_records", "records"),
+    "treatment_description": ("medical_records", "records"),
+    "admission_date": ("medical_records", "records"),
+    "discharge_date": ("medical_records", "records"),
+    "imaging_type": ("imaging_results", "images"),
+    "test_name": ("lab_results", "labs"),
+    "trial_name": (None, "trial_links"),
+    "start_date": (None, "trial_links"),
+    "end_date": (None, "trial_links"),
+    "enrollment_date": (None, "trial_links"),
+}
+_FACTOR_COLUMNS = ["trial_links", "patient_rows", "images", "records", "labs"]
+
+
+def fact_rows_by_value(tables: Tables, column: str, factors: DataFrame | None = None) -> DataFrame:
+    """Fact rows per value of one fact column, without building the fact: (_value, _fact_rows).
+
+    The fact rows holding value v of a side's column are, per patient, that
+    side's rows with v times the product of the patient's other side counts.
+    So each side is counted per (patient, value) and joined to one row per
+    patient; the work grows with the inputs, not with the fact. Null values
+    are kept as their own group.
+    """
+    factors = factors if factors is not None else patient_factors(tables)
+    if column == "patient_id":
+        total = reduce(lambda a, b: a * b, [F.col(c) for c in _FACTOR_COLUMNS])
+        return factors.select(F.col("patient_id").alias("_value"), total.alias("_fact_rows"))
+    table, own = _FACT_COLUMN_SIDES[column]
+    if table is None:
+        side = trial_links(tables["trial_participants"], tables["clinical_trials"]).groupBy("patient_id", column).agg(
+            F.sum("weight").alias("_n")
+        )
+    else:
+        side = tables[table].where(F.col("patient_id").isNotNull()).groupBy("patient_id", column).agg(
+            F.count(F.lit(1)).alias("_n")
+        )
+    others = reduce(lambda a, b: a * b, [F.col(c) for c in _FACTOR_COLUMNS if c != own])
+    joined = side.join(factors.select("patient_id", others.alias("_others")), "patient_id")
+    return joined.groupBy(F.col(column).alias("_value")).agg(
+        F.sum(F.col("_n") * F.col("_others")).cast("bigint").alias("_fact_rows")
+    )
+
+
 def fact_heavy_patients(tables: Tables, top: int = 10, **kwargs) -> DataFrame:
     """The ``top`` patients contributing the most fact rows, ranked 1..top.
 
@@ -281,22 +351,18 @@ def trial_enrolment_status(tables: Tables) -> DataFrame:
 def star_link_audit(tables: Tables, **kwargs) -> DataFrame:
     """Per fact-to-dimension link: distinct fact values, unmatched, multi-matched, joined rows.
 
-    All six links share one aggregation per side: each weighted fact row is
-    unpivoted into its six (link, value) pairs, each dimension row into its
-    link value, and the two are joined on (link, value) with one row per
-    distinct value on each side, so no value can skew the join however
-    often it occurs in the fact.
+    Fact rows per link value come from ``fact_rows_by_value``, without
+    building the fact. All links then share one aggregation of dimension
+    values and one join on (link, value), with one row per distinct value
+    on each side, so no value can skew the join however often it occurs.
     """
-    weighted = weighted_fact(tables, **kwargs)
-    pairs = F.array(
-        *[F.struct(F.lit(fact_column).alias("_link"), F.col(fact_column).alias("_value")) for fact_column, _, _ in STAR_LINKS]
-    )
-    fact_values = (
-        weighted.select(F.col("weight"), F.inline(pairs))
-        .where(F.col("_value").isNotNull())
-        .groupBy("_link", "_value")
-        .agg(F.sum("weight").alias("_fact_rows"))
-    )
+    factors = patient_factors(tables)
+    fact_values = None
+    for fact_column, _, _ in STAR_LINKS:
+        values = fact_rows_by_value(tables, fact_column, factors).where(F.col("_value").isNotNull()).select(
+            F.lit(fact_column).alias("_link"), "_value", "_fact_rows"
+        )
+        fact_values = values if fact_values is None else fact_values.unionByName(values)
     dim_frames = []
     for fact_column, dim_table, dim_column in STAR_LINKS:
         if dim_table == "patient_dim":
@@ -305,9 +371,7 @@ def star_link_audit(tables: Tables, **kwargs) -> DataFrame:
             source, columns, _ = KEYED_DIMENSIONS[dim_table]
             rows = distinct_rows(tables[source], columns)
         dim_frames.append(rows.select(F.lit(fact_column).alias("_link"), F.col(dim_column).alias("_value")))
-    dim_values = dim_frames[0]
-    for frame in dim_frames[1:]:
-        dim_values = dim_values.unionByName(frame)
+    dim_values = reduce(lambda a, b: a.unionByName(b), dim_frames)
     dim_counts = dim_values.groupBy("_link", "_value").agg(F.count(F.lit(1)).alias("_dim_rows"))
     joined = fact_values.join(dim_counts, ["_link", "_value"], "left")
     per_link = joined.groupBy("_link").agg(

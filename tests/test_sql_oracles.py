@@ -69,3 +69,21 @@ def test_keyed_dimension_is_distinct_rows_numbered_densely(spark, name, folder):
     # The same build gives every row the same key when read again.
     again = {tuple(r)[1:]: r[0] for r in getattr(jobs, name)(spark, source).collect()}
     assert again == {tuple(r)[1:]: r[0] for r in rows}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_fact_rows_by_value_equal_a_group_by_over_the_fact(spark, folder):
+    from conftest import data_dir
+
+    from clinistar.plans import star
+    from clinistar.schemas import FACT_COLUMNS
+    from clinistar.sources.tables import read_sources
+
+    source = data_dir(folder)
+    tables = read_sources(spark, source)
+    factors = star.patient_factors(tables)
+    fact_sql = SQL["fact_table"].read_text()
+    for column in FACT_COLUMNS:
+        _, expected_rows = duckdb_rows(f"SELECT {column}, COUNT(*) FROM ({fact_sql}) GROUP BY {column}", source)
+        actual = star.fact_rows_by_value(tables, column, factors).collect()
+        assert multiset(actual) == multiset(expected_rows), column
