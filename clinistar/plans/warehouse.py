@@ -78,7 +78,7 @@ def build_star(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def publish_star(
-    star_tables: Mapping[str, DataFrame], out_root: str, formats: Sequence[str] = FORMATS, workers: int = 4
+    star_tables: Mapping[str, DataFrame], out_root: str, formats: Sequence[str] = FORMATS, workers: int = 7
 ) -> dict[str, dict[str, str]]:
     """Write every star table in every format; returns table -> format -> folder.
 
