@@ -12,7 +12,8 @@ It is built in two steps:
    table with its repeated rows counted instead of written out, and the
    shuffles carry only the reduced sides.
 2. ``fact_table``: ``expand_weighted`` writes every combination out ``weight``
-   times in balanced pieces.
+   times where it is, in bounded pieces; the balanced join has already
+   spread the work so that no task holds more than its share.
 
 Distinct fact rows read the weighted form and never generate the repeated
 rows. Reports that only need fact rows per value of one column (link and key
@@ -87,11 +88,7 @@ def trial_links(participants: DataFrame, trials: DataFrame) -> DataFrame:
     )
 
 
-def fact_sides(
-    tables: Tables,
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-) -> list[tuple[DataFrame, str]]:
+def fact_sides(tables: Tables) -> list[tuple[DataFrame, str]]:
     """The five weighted sides of the fact, most selective first."""
     links = trial_links(tables["trial_participants"], tables["clinical_trials"]).withColumnRenamed(
         "weight", "_w_links"
@@ -140,7 +137,7 @@ def weighted_fact(
     A row dealt out over several slices of a hot patient appears once per
     slice; the weights of its parts add up to its number of copies.
     """
-    sides = fact_sides(tables, rows_per_task, max_hot_keys)
+    sides = fact_sides(tables)
     combos = balanced_key_join(
         [s for s, _ in sides], "patient_id", [w for _, w in sides],
         key_weights=patient_keys(tables, FACT_SIDE_TABLES),
@@ -170,7 +167,7 @@ def fact_distinct(tables: Tables, **kwargs) -> DataFrame:
     return weighted_fact(tables, **kwargs).select(*FACT_COLUMNS).distinct()
 
 
-def fact_fanout_by_patient(tables: Tables, **kwargs) -> DataFrame:
+def fact_fanout_by_patient(tables: Tables) -> DataFrame:
     """Per patient of medical_records, the row counts that multiply into the fact.
 
     Every count table has one row per patient, so the joins between them
@@ -266,13 +263,13 @@ def fact_rows_by_value(tables: Tables, column: str, factors: DataFrame | None =
     )
 
 
-def fact_heavy_patients(tables: Tables, top: int = 10, **kwargs) -> DataFrame:
+def fact_heavy_patients(tables: Tables, top: int = 10) -> DataFrame:
     """The ``top`` patients contributing the most fact rows, ranked 1..top.
 
     Ties are broken by patient_id ascending. The ranking window runs over the
     ``top`` rows left after the limit only.
     """
-    fanout = fact_fanout_by_patient(tables, **kwargs).where(F.col("fact_rows") > 0)
+    fanout = fact_fanout_by_patient(tables).where(F.col("fact_rows") > 0)
     leaders = fanout.orderBy(F.col("fact_rows").desc(), F.col("patient_id").asc()).limit(top)
     rank = F.row_number().over(Window.orderBy(F.col("fact_rows").desc(), F.col("patient_id").asc()))
     return leaders.select(rank.cast("int").alias("rank"), "patient_id", "fact_rows")
@@ -284,7 +281,7 @@ def fact_with_patient(
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
     """Fact rows joined to patient_dim on patient_id, with the seven patient columns."""
-    sides = fact_sides(tables, rows_per_task, max_hot_keys)
+    sides = fact_sides(tables)
     attrs = weigh(tables["patients_data"], PATIENT_DIM_COLUMNS, "_w_attrs")
     sides.insert(2, (attrs, "_w_attrs"))
     names = FACT_SIDE_TABLES[:2] + ["patients_data"] + FACT_SIDE_TABLES[2:]
@@ -348,7 +345,7 @@ def trial_enrolment_status(tables: Tables) -> DataFrame:
     )
 
 
-def star_link_audit(tables: Tables, **kwargs) -> DataFrame:
+def star_link_audit(tables: Tables) -> DataFrame:
     """Per fact-to-dimension link: distinct fact values, unmatched, multi-matched, joined rows.
 
     Fact rows per link value come from ``fact_rows_by_value``, without
