@@ -28,7 +28,7 @@ shuffle; a joined row's weight is the product of its side weights.
    slice), so each (key, slice) group produces about one task's share.
 4. ``expand_weighted`` writes each joined row out ``weight`` times where it
    is, in bounded pieces; no further shuffle is needed because no group
-   produces more than about ``rows_per_task`` rows.
+   produces more than about one task's share.
 """
 
 from __future__ import annotations
