@@ -150,3 +150,27 @@ def test_projection_reaches_the_scan(spark, small_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<test_name:string>" in plan
     assert "PushedFilters: [IsNotNull(test_name), EqualTo(test_name,CRP)]" in plan
+
+
+def test_key_numbering_keeps_rows_out_of_single_partition_steps(spark, small_dir):
+    from clinistar import jobs
+
+    plan = jobs.test_dim(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    singles = [i for i, line in enumerate(lines) if "SinglePartition" in line]
+    assert singles, "the bucket offsets are a running total over one partition"
+    for i in singles:
+        below = "\n".join(lines[i + 1:i + 4])
+        assert "_bucket" in below and "HashAggregate" in below, below
+    assert any("Window" in line and "_bucket" in line for line in lines)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_fanout_products_sum_to_the_fact(spark, folder):
+    from conftest import data_dir
+
+    from clinistar import jobs
+
+    source = data_dir(folder)
+    fanout = jobs.fact_fanout_by_patient(spark, source).agg(F.sum("fact_rows")).collect()[0][0]
+    assert fanout == jobs.fact_table(spark, source).count()
