@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,15 @@ def block_of(id_col: str, text_col: str, blocks: int) -> Column:
     return F.pmod(key, F.lit(blocks)).cast("int")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, worked out once however often the body uses it.
+
+    Spark may copy a column's definition into every place that uses the column;
+    inside a loop that would repeat the work for each element.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def one_array(column: pa.ChunkedArray) -> pa.Array:
     """A column of an Arrow table as one array."""
     return column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
