@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from clinistar.llm.piece_model import BYTE, CONTROL, SPACE, UNIGRAM, UNKNOWN, PieceModel, parse_model
 from clinistar.llm.wordhash import byte_stretches, plain_bytes, text_slices
 
-_BATCH_BYTES = 16_000_000
+_BATCH_BYTES = 3_000_000
 
 
 def _merges(model: PieceModel, ids: dict[str, int]) -> list[tuple[str, str]]:
