@@ -190,15 +190,14 @@ def key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def key_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Admissions failing the key checks, each with its reason.
 
-    Clean and quarantined rows are written in one pass, as the two partitions
-    of one checked table under a fresh work folder; the quarantine is read
-    back from its folder.
+    Clean and quarantined rows are written as two tables under a fresh work
+    folder; the quarantine is read back.
     """
     tables = _tables(spark, source_dir)
     checked = quality.quarantine_admissions(tables["medical_records"], tables["patients_data"])
     folder = new_work_folder(spark, "key_quarantine")
     _, quarantine = quality.write_quarantine(checked, folder)
-    return spark.read.parquet(quarantine)
+    return quarantine
 
 
 def date_order_check(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -67,7 +67,7 @@ def with_surrogate_key(
     )
     within = Window.partitionBy("_bucket").orderBy(*_order_columns(columns, order_by))
     numbered = tagged.withColumn("_rank", F.row_number().over(within))
-    return numbered.join(F.broadcast(offsets), "_bucket").select(
+    return numbered.join(F.broadcast(offsets), "_bucket", "left").select(
         (F.col("_offset") + F.col("_rank") - F.lit(1)).cast("bigint").alias(key),
         *columns,
     )

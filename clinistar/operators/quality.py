@@ -229,13 +229,18 @@ def date_conform(tables: Tables, date_columns: Sequence[tuple[str, str]] = DATE_
     return _union(out)
 
 
-def write_quarantine(checked: DataFrame, folder: str) -> tuple[str, str]:
-    """Write checked rows in one pass as a clean table and a quarantine table.
+def write_quarantine(checked: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write checked rows as a clean table and a quarantine table, and read both back.
 
-    ``checked`` carries ``reason`` (null when clean). Rows land under
-    ``<folder>/outcome=clean`` and ``<folder>/outcome=quarantine``; the clean
-    table's reason column is all null. Returns the two folders.
+    ``checked`` carries ``reason`` (null when clean). The clean table under
+    ``<folder>/clean`` has exactly the input's columns; that under
+    ``<folder>/quarantine`` has the reason too. Either may be empty.
     """
-    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(folder)
-    return f"{folder}/outcome=clean", f"{folder}/outcome=quarantine"
+    spark = checked.sparkSession
+    clean = checked.where(F.col("reason").isNull()).drop("reason")
+    failed = checked.where(F.col("reason").isNotNull())
+    out = []
+    for rows, name in ((clean, "clean"), (failed, "quarantine")):
+        rows.write.mode("overwrite").parquet(f"{folder}/{name}")
+        out.append(spark.read.schema(rows.schema).parquet(f"{folder}/{name}"))
+    return out[0], out[1]

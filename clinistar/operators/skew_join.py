@@ -16,10 +16,9 @@ shuffle; a joined row's weight is the product of its side weights.
    key). Counts only steer the balance, so an estimate for a side is enough:
    a key counted too high is split more than needed, too low less.
 2. The join runs on max(cluster cores, total rows / ``rows_per_task``)
-   tasks. Keys producing more than a task's fair share are hot. At most
-   ``max_hot_keys`` of the heaviest keys are considered, so the hot-key table
-   has a proven size bound; it is computed once and broadcast. Keys beyond
-   the bound are still joined exactly, only without extra balancing.
+   tasks. Keys producing more than a task's fair share are hot. There are
+   fewer of them than tasks, so the hot-key table has a proven size bound; it
+   is computed once and broadcast.
 3. A hot key gets ``slices`` = rows / share slices. Its heaviest
    side is dealt out over the slices: each weighted row goes to one slice,
    or, when its weight is large, is cut into parts whose weights add up to
@@ -41,7 +40,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_TASK = 2_000_000
-DEFAULT_MAX_HOT_KEYS = 10_000
 DEFAULT_ROWS_PER_PIECE = 10_000
 
 
@@ -96,42 +94,28 @@ def balance_plan(
     key_weights: Sequence[DataFrame],
     key: str,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     min_tasks: int = 1,
 ) -> tuple[list, int]:
     """Decide the join's task count and its hot keys, in one pass over the key loads.
 
     The task count is the larger of ``min_tasks`` and total rows /
     ``rows_per_task``. A key producing more than a task's fair share (total
-    rows / tasks) is hot and gets about rows / share slices. Only the
-    ``max_hot_keys`` heaviest keys and one total reach the driver.
+    rows / tasks) is hot and gets about rows / share slices. There are always
+    fewer such keys than tasks, and only they and one total reach the driver.
 
     Returns (hot rows of (key, _split, _slices), task count).
     """
     loads = key_loads(key_weights, key)
-    key_type = loads.schema[key].dataType
-    top = (
-        loads.orderBy(F.col("_rows").desc(), F.col(key))
-        .limit(max_hot_keys)
-        .withColumn("_total", F.lit(None).cast("double"))
+    tasks = F.greatest(F.lit(float(min_tasks)), F.ceil(F.col("_total") / F.lit(rows_per_task)).cast("double"))
+    total = loads.agg(F.coalesce(F.sum("_rows"), F.lit(0.0)).alias("_total")).withColumn("_tasks", tasks)
+    share = F.greatest(F.lit(1.0), F.col("_total") / F.col("_tasks"))
+    collected = F.broadcast(total.withColumn("_share", share)).join(loads, F.col("_rows") > F.col("_share"), "right")
+    hot = collected.where(F.col("_share").isNotNull()).select(
+        key, "_split", F.least(F.col("_largest"), F.ceil(F.col("_rows") / F.col("_share")).cast("double")).cast("int").alias("_slices")
     )
-    total = loads.agg(F.sum("_rows").alias("_total")).select(
-        F.lit(None).cast(key_type).alias(key),
-        F.lit(None).cast("double").alias("_rows"),
-        F.lit(None).cast("int").alias("_split"),
-        F.lit(None).cast("double").alias("_largest"),
-        "_total",
-    )
-    collected = top.unionByName(total).collect()
-    total_rows = next((r["_total"] for r in collected if r["_total"] is not None), None) or 0.0
-    tasks = max(min_tasks, math.ceil(total_rows / rows_per_task))
-    share = max(1.0, total_rows / tasks)
-    hot = [
-        (r[key], r["_split"], int(min(r["_largest"], math.ceil(r["_rows"] / share))))
-        for r in collected
-        if r["_total"] is None and r["_rows"] > share
-    ]
-    return hot, tasks
+    sums = total.select(F.lit(None).cast(loads.schema[key].dataType).alias(key), F.lit(-1).alias("_split"), F.col("_tasks").cast("int").alias("_slices"))
+    rows = [tuple(r) for r in hot.unionByName(sums).collect()]
+    return [r for r in rows if r[1] >= 0], next(r[2] for r in rows if r[1] < 0)
 
 
 def _salted(side: DataFrame, index: int, key: str, weight: str | None, hot: DataFrame) -> DataFrame:
@@ -181,7 +165,6 @@ def balanced_key_join(
     weight: str = "weight",
     key_weights: Sequence[DataFrame] | None = None,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     pin_tasks: bool = True,
 ) -> DataFrame:
     """Inner-join ``sides`` on ``key`` (non-null, exact equality), balancing hot keys.
@@ -198,7 +181,7 @@ def balanced_key_join(
     from a narrow scan instead of computing the side twice; an estimate is
     enough, since the counts only steer the balance. The balance plan
     (task count and hot keys) is computed once, before the join is planned
-    (at most ``max_hot_keys`` rows reach the driver), so the join plan reads
+    (fewer rows than tasks reach the driver), so the join plan reads
     the hot keys as a small local table. When no key is hot the sides are
     joined on ``key``.
 
@@ -224,7 +207,7 @@ def balanced_key_join(
     if len(key_weights) != len(sides):
         raise ValueError("key_weights needs one DataFrame per side")
     spark = sides[0].sparkSession
-    hot_rows, tasks = balance_plan(key_weights, key, rows_per_task, max_hot_keys, cluster_cores(spark))
+    hot_rows, tasks = balance_plan(key_weights, key, rows_per_task, cluster_cores(spark))
 
     # An explicit task count pins the join's partitioning: adaptive execution
     # would otherwise merge partitions by input size, blind to the fan-out.

@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 
 from clinistar.operators.keys import build_dimension, distinct_rows
 from clinistar.operators.skew_join import (
-    DEFAULT_MAX_HOT_KEYS,
     DEFAULT_ROWS_PER_TASK,
     balanced_key_join,
     expand_weighted,
@@ -129,7 +128,6 @@ FACT_SIDE_TABLES = ["trial_participants", "patients_data", "imaging_results", "m
 def weighted_fact(
     tables: Tables,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     pin_tasks: bool = False,
 ) -> DataFrame:
     """Fact rows (the eleven columns) with ``weight``, their number of copies.
@@ -141,7 +139,7 @@ def weighted_fact(
     combos = balanced_key_join(
         [s for s, _ in sides], "patient_id", [w for _, w in sides],
         key_weights=patient_keys(tables, FACT_SIDE_TABLES),
-        rows_per_task=rows_per_task, max_hot_keys=max_hot_keys, pin_tasks=pin_tasks,
+        rows_per_task=rows_per_task, pin_tasks=pin_tasks,
     )
     return combos.select(*FACT_COLUMNS, "weight")
 
@@ -149,11 +147,10 @@ def weighted_fact(
 def fact_table(
     tables: Tables,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     rows_per_piece: int | None = None,
 ) -> DataFrame:
     """The fact table: every combination, repeated rows included."""
-    weighted = weighted_fact(tables, rows_per_task, max_hot_keys, pin_tasks=True)
+    weighted = weighted_fact(tables, rows_per_task, pin_tasks=True)
     kwargs = {"rows_per_piece": rows_per_piece} if rows_per_piece else {}
     return expand_weighted(weighted, **kwargs).select(*FACT_COLUMNS)
 
@@ -161,10 +158,12 @@ def fact_table(
 def fact_distinct(tables: Tables, **kwargs) -> DataFrame:
     """Distinct rows of the fact table over its eleven columns.
 
-    A heavy row may be dealt out over several slices by the balanced join,
-    so the weighted rows are made distinct once more (a partial aggregate).
+    Each side is reduced to its distinct rows first; joining those on the
+    patient gives every combination once.
     """
-    return weighted_fact(tables, **kwargs).select(*FACT_COLUMNS).distinct()
+    sides = [side.drop(weight) for side, weight in fact_sides(tables)]
+    keys = patient_keys(tables, FACT_SIDE_TABLES)
+    return balanced_key_join(sides, "patient_id", key_weights=keys, pin_tasks=False, **kwargs).select(*FACT_COLUMNS)
 
 
 def fact_fanout_by_patient(tables: Tables) -> DataFrame:
@@ -278,7 +277,6 @@ def fact_heavy_patients(tables: Tables, top: int = 10) -> DataFrame:
 def fact_with_patient(
     tables: Tables,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
     """Fact rows joined to patient_dim on patient_id, with the seven patient columns."""
     sides = fact_sides(tables)
@@ -288,7 +286,7 @@ def fact_with_patient(
     combos = balanced_key_join(
         [s for s, _ in sides], "patient_id", [w for _, w in sides],
         key_weights=patient_keys(tables, names),
-        rows_per_task=rows_per_task, max_hot_keys=max_hot_keys,
+        rows_per_task=rows_per_task,
     )
     return expand_weighted(combos).select(*FACT_COLUMNS, *PATIENT_DIM_COLUMNS[1:])
 
@@ -422,7 +420,6 @@ def join_chain(
     tables: Tables,
     steps: int,
     rows_per_task: int = CHAIN_ROWS_PER_TASK,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
     """The fact build's join chain up to step ``steps`` (1..5), all columns kept.
 
@@ -450,7 +447,7 @@ def join_chain(
     combos = balanced_key_join(
         [s for s, _ in sides], "patient_id", [w for _, w in sides],
         key_weights=patient_keys(tables, counted),
-        rows_per_task=rows_per_task, max_hot_keys=max_hot_keys,
+        rows_per_task=rows_per_task,
     )
     rows = expand_weighted(combos)
     columns = _chain_columns(steps)

@@ -29,7 +29,7 @@ from clinistar.operators.mapping import apply_mapping, identity_mapping
 from clinistar.plans import star
 from clinistar.plans.catalog import catalog_name, create_database, register_table
 from clinistar.schemas import LANDED_NAMES, SOURCE_COLUMNS
-from clinistar.session import run_concurrently
+from clinistar.session import new_work_folder, run_concurrently
 from clinistar.sinks.files import FORMATS, read_back, write_formats, write_table
 from clinistar.sinks.landing import landed_path
 from clinistar.sources.csv import read_csv
@@ -56,10 +56,13 @@ GROUP BY fact.trial_name, patients.gender
 """
 
 
-def read_raw_extracts(spark: SparkSession, raw_root: str) -> dict[str, DataFrame]:
-    """The six landed extracts, read as declared text columns."""
+def read_raw_extracts(spark: SparkSession, raw_root: str, multi_line: bool = True) -> dict[str, DataFrame]:
+    """The six landed extracts, read as declared text columns.
+
+    Without ``multi_line`` (no value holds a line break) large files are split across tasks.
+    """
     return {
-        table: read_csv(spark, landed_path(raw_root, LANDED_NAMES[table]), columns)
+        table: read_csv(spark, landed_path(raw_root, LANDED_NAMES[table]), columns, multi_line=multi_line)
         for table, columns in SOURCE_COLUMNS.items()
     }
 
@@ -172,9 +175,10 @@ def run_star_etl(
     out_root: str,
     database: str,
     database_location: str | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read, conform, build, publish and register; returns rows read back per table and format."""
-    tables = stage_conformed(spark, conform(read_raw_extracts(spark, raw_root)), f"{out_root.rstrip('/')}/_staging")
+    tables = stage_conformed(spark, conform(read_raw_extracts(spark, raw_root, multi_line)), new_work_folder(spark, "star_staging"))
     folders = publish_star(build_star(tables), out_root)
     register_star(spark, database, folders, database_location)
     return published_counts(spark, folders)

@@ -72,11 +72,6 @@ def new_work_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/clinistar/{job}/{uuid.uuid4().hex}"
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's configured shuffle parallelism."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (any Hadoop-compatible URI)."""
     jvm = spark.sparkContext._jvm

@@ -52,7 +52,7 @@ def land_tables(
         try:
             df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("compression", "none").csv(path)
         except Exception as exc:  # report the failure and land the other tables
-            return spark.createDataFrame([(name, "failed", str(exc)[:2000], None)], STATUS_SCHEMA)
+            return spark.createDataFrame([(name, "failed", str(exc), None)], STATUS_SCHEMA)
         counted = read_csv(spark, path, df.columns).agg(F.count(F.lit(1)).alias("row_count"))
         return counted.select(
             F.lit(name).alias("table_name"), F.lit("ok").alias("status"),

@@ -23,6 +23,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clinistar.schemas import text_schema
 
@@ -37,12 +38,14 @@ CSV_READ_OPTIONS: dict[str, str] = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": EMPTY_MARK,
-    "mode": "PERMISSIVE",
+    "mode": "FAILFAST",
 }
 
-# Files may be listed one by one, as folders, or nested in dated folders.
-# Beyond this many files the per-file header table is joined, not broadcast.
-MAX_BROADCAST_FILES = 200_000
+# Records read by position have fewer cells than the widest one allowed.
+POSITIONAL_READ_OPTIONS: dict[str, str] = {**CSV_READ_OPTIONS, "header": "false", "mode": "PERMISSIVE"}
+
+# Cells read beyond twice the declared columns when a file's width is unknown.
+EXTRA_CELLS = 32
 
 
 def restore_empty(col: Column | str) -> Column:
@@ -89,13 +92,21 @@ def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     ``read_csv`` with declared text columns instead.
     """
     options = {k: v for k, v in CSV_READ_OPTIONS.items() if k != "emptyValue"}
-    return (
-        spark.read.options(**options)
-        .option("inferSchema", "true")
-        .option("preferDate", "true")
-        .option("dateFormat", "yyyy-MM-dd")
-        .csv(_as_list(paths))
+    reader = spark.read.options(**options).option("dateFormat", "yyyy-MM-dd")
+    found = reader.option("inferSchema", "true").option("preferDate", "true").csv(_as_list(paths)).schema
+    kinds = (T.IntegerType, T.LongType, T.DoubleType, T.DateType)
+    schema = T.StructType(
+        [
+            T.StructField(f.name, T.DoubleType() if isinstance(f.dataType, T.DecimalType) else f.dataType if isinstance(f.dataType, kinds) else T.StringType())
+            for f in found
+        ]
     )
+    return reader.schema(schema).csv(_as_list(paths))
+
+
+def default_width(columns: Sequence[str]) -> int:
+    """Cells read per record when the caller names no width."""
+    return 2 * len(columns) + EXTRA_CELLS
 
 
 def read_positional(
@@ -103,37 +114,40 @@ def read_positional(
 ) -> DataFrame:
     """Read CSV records, header lines included, as text cells ``_c0`` .. ``_c{width-1}``.
 
-    Adds ``_file`` (the file each record came from) and ``_seq``, which grows
-    with the record's place in its file (a multi-line CSV file is read whole,
-    in order, by one task).
+    Adds ``_file``, the file each record came from.
     """
-    options = {**CSV_READ_OPTIONS, "header": "false"}
-    reader = spark.read.schema(text_schema([f"_c{i}" for i in range(width)])).options(**options)
+    reader = spark.read.schema(text_schema([f"_c{i}" for i in range(width)])).options(**POSITIONAL_READ_OPTIONS)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     df = reader.option("pathGlobFilter", "*.csv").csv(_as_list(paths))
-    return df.select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_seq")
-    )
+    return df.select("*", F.col("_metadata.file_path").alias("_file"))
 
 
-def bind_by_header(
-    records: DataFrame, columns: Sequence[str], width: int, broadcast_headers: bool = True
-) -> DataFrame:
+def bind_by_header(records: DataFrame, columns: Sequence[str], width: int) -> DataFrame:
     """Bind positional cells to ``columns`` by each file's own header line.
 
-    ``records`` comes from ``read_positional``: per file, the record with the
-    smallest ``_seq`` is the header. A declared column missing from a file's
-    header reads as null; undeclared header names are ignored. Header lines
-    are dropped; header-only files add nothing.
+    ``records`` comes from ``read_positional``. A file's first record is its
+    header (one task reads a multi-line file in order). Header lines are
+    dropped by comparing a record's cells with the header of its file, so the
+    result does not depend on how files are dealt to tasks. A declared column
+    missing from a file's header reads as null; undeclared header names are
+    ignored; header-only files add nothing.
+
+    The job fails, and names the file, when a file has ``width`` columns or
+    more, or a record has more cells than its header.
     """
     cells = F.array(*[F.col(f"_c{i}") for i in range(width)])
-    headers = records.groupBy("_file").agg(
-        F.min("_seq").alias("_first"), F.min_by(cells, F.col("_seq")).alias("_names")
+    headers = records.withColumn("_seq", F.monotonically_increasing_id()).groupBy("_file").agg(
+        F.min_by(cells, F.col("_seq")).alias("_names")
+    )
+    filled = lambda values: F.array_max(F.transform(values, lambda v, i: F.when(v.isNotNull(), i + 1).otherwise(0)))
+    headers = headers.withColumn("_named", filled(F.col("_names")))
+    surplus = F.exists(F.slice(cells, F.col("_named") + 1, width), lambda v: v.isNotNull())
+    problem = F.when(F.col("_named") >= width, F.lit("more columns than are read")).when(
+        surplus, F.lit("a record with more cells than its header")
     )
-    if broadcast_headers:
-        headers = F.broadcast(headers)
-    joined = records.join(headers, "_file").where(F.col("_seq") != F.col("_first"))
+    checked = F.when(problem.isNotNull(), F.raise_error(F.concat(F.col("_file"), F.lit(" has "), problem)).cast("boolean"))
+    joined = records.join(headers, "_file").where(F.coalesce(checked, F.lit(True)) & ~cells.eqNullSafe(F.col("_names")))
     values = []
     for name in columns:
         position = F.array_position(F.col("_names"), F.lit(name)).cast("int")
@@ -151,12 +165,8 @@ def read_csv_by_header(
 ) -> DataFrame:
     """Read every CSV file under ``paths`` (at any depth), binding columns by header name.
 
-    ``width`` bounds the number of cells read per record (default: twice the
-    declared columns, so files with a few extra columns still bind). The
-    per-file header table has one row per file; it is broadcast when the
-    number of listed files is within ``MAX_BROADCAST_FILES``.
+    ``width`` is the number of cells read per record; wider files fail
+    (default: room for as many undeclared columns as declared ones, and more).
     """
-    width = width or 2 * len(columns)
-    records = read_positional(spark, paths, width, recursive)
-    small = len(records.inputFiles()) <= MAX_BROADCAST_FILES
-    return bind_by_header(records, columns, width, broadcast_headers=small)
+    width = width or default_width(columns)
+    return bind_by_header(read_positional(spark, paths, width, recursive), columns, width)

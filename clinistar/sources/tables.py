@@ -21,10 +21,12 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table; source tables are read with their declared text schema.
 
-    Declaring the schema skips footer-based schema inference; a file whose
-    column is missing reads it as null.
+    A missing or renamed column is an error, not a column of nulls.
     """
     if name in SOURCE_COLUMNS:
+        missing = [c for c in SOURCE_COLUMNS[name] if c not in spark.read.parquet(table_path(root, name)).columns]
+        if missing:
+            raise ValueError(f"{table_path(root, name)} lacks the columns {missing}")
         return spark.read.schema(source_schema(name)).parquet(table_path(root, name))
     return spark.read.parquet(table_path(root, name))
 

@@ -24,7 +24,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clinistar.schemas import text_schema
 from clinistar.session import path_exists
-from clinistar.sources.csv import CSV_READ_OPTIONS, bind_by_header
+from clinistar.sources.csv import POSITIONAL_READ_OPTIONS, bind_by_header, default_width
+
+
+# By default Spark forgets files after a week: older ones that arrive late would
+# be skipped, and rewritten ones loaded again. A feed lives longer than that.
+MAX_FILE_AGE = "36500d"
 
 
 def file_stream(
@@ -35,10 +40,10 @@ def file_stream(
     ``max_files_per_trigger`` bounds a micro-batch, so a large backlog is
     taken in several bounded batches instead of one.
     """
-    options = {**CSV_READ_OPTIONS, "header": "false"}
     reader = (
         spark.readStream.schema(text_schema([f"_c{i}" for i in range(width)]))
-        .options(**options)
+        .options(**POSITIONAL_READ_OPTIONS)
+        .option("maxFileAge", MAX_FILE_AGE)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
     )
@@ -50,8 +55,7 @@ def file_stream(
 
 def _writer(columns: Sequence[str], width: int, target: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        records = batch.withColumn("_seq", F.monotonically_increasing_id())
-        rows = bind_by_header(records, columns, width)
+        rows = bind_by_header(batch, columns, width)
         rows.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
 
     return write_batch
@@ -73,7 +77,7 @@ def start_ingest(
     With ``available_now`` the query takes every file not yet taken and
     stops; otherwise it keeps running on ``processing_time`` triggers.
     """
-    width = width or 2 * len(columns)
+    width = width or default_width(columns)
     writer = (
         file_stream(spark, source_dir, width, max_files_per_trigger)
         .writeStream.foreachBatch(_writer(list(columns), width, target))

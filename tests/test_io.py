@@ -60,6 +60,58 @@ def test_declared_header_is_checked_and_headers_bind_by_name(spark):
     assert rows == [("1", "x"), ("2", "y"), ("3", "q\nz")]
 
 
+def test_header_lines_go_however_files_are_dealt_to_tasks(spark):
+    root = _scratch()
+    for i in range(12):
+        head, row = ("id,t", f"{i},x{i}") if i % 2 else ("t,id", f"x{i},{i}")
+        _write(f"{root}/t/{i}.csv", f"{head}\n{row}\n")
+    rows = read_csv_by_header(spark, f"{root}/t", ["id", "t"])
+    for tasks in ("1", "3", "12"):
+        spark.conf.set("spark.sql.files.minPartitionNum", tasks)
+        found = sorted(tuple(r) for r in read_csv_by_header(spark, f"{root}/t", ["id", "t"]).collect())
+        assert found == sorted((str(i), f"x{i}") for i in range(12))
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert rows.count() == 12
+
+
+def test_wide_files_and_surplus_cells_are_errors_not_trimmed(spark):
+    root = _scratch()
+    names = [f"extra{i}" for i in range(30)]
+    _write(f"{root}/wide/a.csv", ",".join([*names, "id", "t"]) + "\n" + ",".join(["z"] * 30 + ["1", "x"]) + "\n")
+    assert [tuple(r) for r in read_csv_by_header(spark, f"{root}/wide", ["id", "t"]).collect()] == [("1", "x")]
+    with pytest.raises(Exception, match="more columns than are read"):
+        read_csv_by_header(spark, f"{root}/wide", ["id", "t"], width=8).collect()
+    _write(f"{root}/long/a.csv", "id,t\n1,x,surplus\n")
+    with pytest.raises(Exception, match="more cells than its header"):
+        read_csv_by_header(spark, f"{root}/long", ["id", "t"]).collect()
+    with pytest.raises(Exception):
+        read_csv(spark, f"{root}/long", ["id", "t"]).collect()
+
+
+def test_ingest_takes_old_files_once_and_ignores_later_rewrites(spark):
+    root = _scratch()
+    run = lambda: ingest_available(spark, f"{root}/raw", ["id"], f"{root}/out", f"{root}/state")
+    days = lambda path, n: os.utime(path, (os.path.getmtime(path) - n * 86400,) * 2)
+    _write(f"{root}/raw/a.csv", "id\n1\n")
+    days(f"{root}/raw/a.csv", 60)
+    run()
+    _write(f"{root}/raw/b.csv", "id\n2\n")
+    run()
+    _write(f"{root}/raw/late.csv", "id\n3\n")
+    days(f"{root}/raw/late.csv", 40)
+    _write(f"{root}/raw/a.csv", "id\n9\n")
+    run()
+    assert sorted(r.id for r in read_ingested(spark, f"{root}/out", ["id"]).collect()) == ["1", "2", "3"]
+
+
+def test_only_the_documented_types_are_inferred(spark):
+    path = os.path.join(_scratch(), "kinds.csv")
+    _write(path, "flag,time,big,day,n\ntrue,2024-01-01 10:00:00,123456789012345678901234,2024-01-02,7\n")
+    found = read_csv_inferred(spark, path)
+    assert [t for _, t in found.dtypes] == ["string", "string", "double", "date", "int"]
+    assert found.first()[:2] == ("true", "2024-01-01 10:00:00")
+
+
 def test_inferred_types(spark):
     path = os.path.join(_scratch(), "labs.csv")
     _write(path, "id,pid,day,res\na,0000000042,2024-01-05,5.4\nb,7,2024-02-29,<0.01\nc,,2023-12-31,NA\n")

@@ -174,3 +174,11 @@ def test_fanout_products_sum_to_the_fact(spark, folder):
     source = data_dir(folder)
     fanout = jobs.fact_fanout_by_patient(spark, source).agg(F.sum("fact_rows")).collect()[0][0]
     assert fanout == jobs.fact_table(spark, source).count()
+
+
+def test_quarantine_of_clean_rows_is_empty_and_keeps_the_columns(spark, tmp_path):
+    from clinistar.operators.quality import write_quarantine
+
+    checked = spark.createDataFrame([("r1", None)], "record_id string, reason string")
+    clean, failed = write_quarantine(checked, str(tmp_path))
+    assert clean.columns == ["record_id"] and clean.count() == 1 and failed.count() == 0
