@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from clinistar.llm.piece_model import BYTE, CONTROL, SPACE, UNIGRAM, UNKNOWN, PieceModel, parse_model
 from clinistar.llm.wordhash import byte_stretches, plain_bytes, text_slices
 
-_BATCH_BYTES = 3_000_000
+_BATCH_BYTES = 1_500_000
 
 
 def _merges(model: PieceModel, ids: dict[str, int]) -> list[tuple[str, str]]:
@@ -63,7 +63,8 @@ def build_tokenizer(model: PieceModel, whole_texts: bool = True):
     else:
         unknown = model.pieces[model.unknown_id][0]
         core = models.BPE(
-            ids, _merges(model, ids), unk_token=unknown, fuse_unk=True, byte_fallback=model.byte_fallback, cache_capacity=100_000
+            ids, _merges(model, ids), unk_token=unknown, fuse_unk=True, byte_fallback=model.byte_fallback,
+            cache_capacity=100_000 if whole_texts else 0,
         )
     tokenizer = Tokenizer(core)
     steps = [normalizers.Precompiled(model.charsmap)] if model.charsmap else []
@@ -140,20 +141,26 @@ class Codec:
             os.environ.setdefault("RAYON_NUM_THREADS", str(self.threads))
             os.environ["TOKENIZERS_PARALLELISM"] = "true" if self.threads > 1 else "false"
             self.model = parse_model(self.content)
-            self.texts = build_tokenizer(self.model)
+            self.texts = None
             self.words = WordEncoder(self.model) if _words_stand_alone(self.model) else None
 
+    def _whole(self):
+        """The tokenizer for whole texts; batches encoded word by word do without it."""
+        self._ready()
+        if self.texts is None:
+            self.texts = build_tokenizer(self.model)
+        return self.texts
+
     def decode(self, ids: list[list[int]]) -> list[str]:
         """The text of each list of piece numbers."""
-        self._ready()
-        return self.texts.decode_batch(ids, skip_special_tokens=False)
+        return self._whole().decode_batch(ids, skip_special_tokens=False)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All piece numbers in a row, the bounds of each text's share, and whether decoding restores it."""
         self._ready()
         if self.words is None:
             plain = [t or "" for t in texts.to_pylist()]
-            ids, bounds = _flat([e.ids for e in self.texts.encode_batch_fast(plain, add_special_tokens=False)])
+            ids, bounds = _flat([e.ids for e in self._whole().encode_batch_fast(plain, add_special_tokens=False)])
             back = self.decode([ids[a:b].tolist() for a, b in zip(bounds, bounds[1:], strict=False)])
             return ids, bounds, np.array([a == b for a, b in zip(plain, back, strict=True)], bool)
         texts = texts.fill_null("")
