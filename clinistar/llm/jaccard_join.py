@@ -16,6 +16,7 @@ a task of their own.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -49,19 +50,26 @@ def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([value, whole])[order], np.searchsorted(owner[order], np.arange(len(texts) + 1))
 
 
-def _sketch(batches):
-    """Key and min-hash tokens of every text that has words."""
-    for batch in batches:
-        for at, piece in text_slices(batch.column(1)):
-            value, bounds = _shingles(piece)
-            full = np.flatnonzero(np.diff(bounds) > 0)
-            if not len(full):
-                continue
-            tokens = np.empty((len(full), _TOKENS), np.uint32)
-            for i, factor in enumerate(_FACTORS):
-                tokens[:, i] = np.minimum.reduceat(value * factor, bounds[full]) >> np.uint64(32)
-            keys = batch.column(0).slice(at, len(piece)).take(pa.array(full))
-            yield pa.RecordBatch.from_arrays([keys, pa.array([t.tobytes() for t in tokens], pa.binary())], ["key", "tokens"])
+def _sketch(runs: int):
+    """Per text that has words: key, its first bucket in every run, and a signature of one byte per min-hash."""
+
+    def run(batches):
+        for batch in batches:
+            for at, piece in text_slices(batch.column(1)):
+                value, bounds = _shingles(piece)
+                full = np.flatnonzero(np.diff(bounds) > 0)
+                if not len(full):
+                    continue
+                tokens = np.empty((len(full), _TOKENS), np.uint32)
+                for i, factor in enumerate(_FACTORS):
+                    tokens[:, i] = np.minimum.reduceat(value * factor, bounds[full]) >> np.uint64(32)
+                number = np.arange(runs, dtype=np.uint64)
+                paths = mix(tokens[:, :runs].astype(np.uint64) * np.uint64(runs) + number + np.uint64(1)).view(np.int64)
+                keys = batch.column(0).slice(at, len(piece)).take(pa.array(full))
+                marks = pa.array([t.tobytes() for t in (tokens & 255).astype(np.uint8)], pa.binary())
+                yield pa.RecordBatch.from_arrays([keys, pa.array(list(paths), pa.list_(pa.int64())), marks], ["key", "paths", "marks"])
+
+    return run
 
 
 def _clusters(size: int, linked) -> np.ndarray:
@@ -77,15 +85,17 @@ def _clusters(size: int, linked) -> np.ndarray:
     return leader
 
 
-def _deal(rows: DataFrame, group: str, sizes: DataFrame, limit: int, chunk_rows: int, total: int) -> DataFrame:
+def _deal(rows: DataFrame, group: str, limit: int, chunk_rows: int, total: int) -> DataFrame:
     """Send rows to tasks: whole small groups together, large ones as pairs of blocks.
 
-    ``sizes`` has ``group`` and its size for groups above ``limit`` only. Adds
-    ``task``, ``bucket`` (which rows of a task belong together) and ``side``: -1
-    when all rows of a bucket are compared, else the row's block of the pair.
+    ``rows`` has ``group`` and its ``size``, which may be null for groups up to
+    ``limit``. Replaces ``size`` by ``task``, ``bucket`` (which rows of a task belong
+    together) and ``side``: -1 when all rows of a bucket are compared, else the
+    row's block of the pair.
     """
     chunks = max(1, -(-total // chunk_rows))
-    dealt = rows.join(sizes.select(group, F.ceil(F.col("size") / (limit // 2)).cast("int").alias("_blocks")), group, "left")
+    blocks = F.when(F.col("size") > limit, F.ceil(F.col("size") / (limit // 2)).cast("int"))
+    dealt = rows.withColumn("_blocks", blocks).drop("size")
     own = F.pmod(F.xxhash64("key", F.lit(5)), F.col("_blocks")).cast("int")
     pairs = F.transform(
         F.sequence(F.lit(0), F.col("_blocks") - 1),
@@ -96,7 +106,7 @@ def _deal(rows: DataFrame, group: str, sizes: DataFrame, limit: int, chunk_rows:
         ),
     )
     whole = F.array(F.struct(F.pmod(F.col(group), F.lit(chunks)).alias("task"), F.col(group).alias("bucket"), F.lit(-1).alias("side")))
-    return dealt.select(*rows.columns, F.inline(F.when(F.col("_blocks").isNull(), whole).otherwise(pairs)))
+    return dealt.select(*[c for c in rows.columns if c != "size"], F.inline(F.when(F.col("_blocks").isNull(), whole).otherwise(pairs)))
 
 
 def _buckets(table: pa.Table):
@@ -169,35 +179,33 @@ def _set_rows(batches):
             yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(sets, pa.binary())], ["key", "class", "shingles"])
 
 
-def _rough_links(texts: DataFrame, count: int, threshold: float, recall: float, leaf: int, depth: int) -> DataFrame:
-    """Links between texts whose signatures agree, from all runs of the chosen-path recursion."""
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - threshold)) + 1
+def _rough_links(texts: DataFrame, threshold: float, leaf: int, depth: int) -> DataFrame:
+    """Links between texts whose signatures agree, from all runs of the chosen-path recursion.
 
-    def start(batches):
-        for batch in batches:
-            tokens = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32).reshape(-1, _TOKENS)
-            marks = pa.array([t.tobytes() for t in (tokens & 255).astype(np.uint8)], pa.binary())
-            for run in range(runs):
-                path = mix(tokens[:, run].astype(np.uint64) * np.uint64(runs) + np.uint64(run + 1)).view(np.int64)
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(path), marks], ["key", "path", "marks"])
-
-    paths = texts.mapInArrow(start, "key long, path long, marks binary")
-    large = stored(paths.groupBy("path").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > leaf), "crowded")
-    done, level = [], 0
-    while level < depth and large.count():
-        done.append(paths.join(large.select("path"), "path", "left_anti"))
-        crowded = paths.join(large.select("path"), "path", "left_semi")
+    Only keys and bucket numbers travel while buckets are found. Signatures
+    follow for the texts that share a bucket.
+    """
+    marks = texts.select("key", "marks")
+
+    def shared(paths: DataFrame) -> DataFrame:
+        """Rows of buckets with two texts or more, with the bucket's size."""
+        sizes = paths.groupBy("path").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
+        return stored(paths.join(sizes, "path"), "shared_buckets")
+
+    crowded = F.col("size") > leaf
+    met = shared(texts.select("key", F.explode("paths").alias("path")))
+    done = []
+    for level in range(depth):
+        if met.where(crowded).isEmpty():
+            break
+        done.append(met.where(~crowded))
         token = lambda n, at=level: F.pmod(F.xxhash64("path", F.lit(n + 10 * at)), F.lit(_TOKENS)).cast("int")
         child = lambda n: F.xxhash64("path", token(n), F.substring("marks", token(n) + 1, F.lit(1)))
-        paths = stored(crowded.select("key", F.explode(F.array(child(0), child(1))).alias("path"), "marks"), "split_buckets")
-        large = stored(paths.groupBy("path").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > leaf), "crowded")
-        level += 1
-    links = None
-    for rows, sizes in [*((r, large.limit(0)) for r in done), (paths, large)]:
-        dealt = _deal(rows, "path", sizes, leaf, 100_000, count * runs)
-        found = dealt.groupBy("task").applyInArrow(_compare_signatures(threshold), "a long, b long")
-        links = found if links is None else links.union(found)
-    return links
+        split = met.where(crowded).join(marks, "key").select("key", F.explode(F.array(child(0), child(1))).alias("path"))
+        met = shared(stored(split, "split_buckets"))
+    rows = reduce(DataFrame.unionByName, done, met)
+    dealt = _deal(rows.join(marks, "key"), "path", leaf, 50_000, rows.count())
+    return dealt.groupBy("task").applyInArrow(_compare_signatures(threshold), "a long, b long")
 
 
 def near_duplicates(
@@ -225,21 +233,22 @@ def near_duplicates(
     rows = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text).alias("key"), text.alias("_text"))
     slim = rows.select("_id", "key")
     firsts = stored(slim.groupBy("key").agg(F.min("_id").alias("first"), F.count(F.lit(1)).alias("copies")), "distinct_texts")
-    one_each = lambda table: table.join(
-        firsts.select(F.col("key").alias("_k"), F.col("first")), (F.col("key") == F.col("_k")) & F.col("_id").eqNullSafe(F.col("first"))
-    )
-    sketches = rows.select("key", "_text").mapInArrow(_sketch, "key long, tokens binary")
-    texts = stored(sketches.groupBy("key").agg(F.first("tokens").alias("tokens")), "text_sketches")
-    rough = connected_components(_rough_links(texts, texts.count(), threshold, recall, leaf, depth))
-
-    members = one_each(rows.join(rough.withColumnRenamed("node", "key"), "key")).dropDuplicates(["key"])
-    sets = members.select("key", F.col("component").alias("class"), "_text").mapInArrow(_set_rows, "key long, class long, shingles binary")
+    runs = math.ceil(math.log(1 - recall) / math.log(1 - threshold)) + 1
+    sketches = rows.select("key", "_text").mapInArrow(_sketch(runs), "key long, paths array<long>, marks binary")
+    texts = stored(sketches.groupBy("key").agg(F.first("paths").alias("paths"), F.first("marks").alias("marks")), "text_sketches")
+    rough = connected_components(_rough_links(texts, threshold, leaf, depth))
+
+    # One row stands for all copies. Its id is part of the join key, so that copies spread over the tasks.
+    chosen = firsts.join(rough.withColumnRenamed("node", "key"), "key")
+    chosen = chosen.select("key", F.xxhash64("first").alias("spot"), F.col("component").alias("class"))
+    members = rows.withColumn("spot", F.xxhash64("_id")).join(chosen, ["key", "spot"]).dropDuplicates(["key", "spot"])
+    sets = members.select("key", "class", "_text").mapInArrow(_set_rows, "key long, class long, shingles binary")
     sets = stored(sets, "shingle_sets")
     sizes = stored(
         sets.groupBy("class").agg(F.greatest(F.count(F.lit(1)), F.sum(F.octet_length("shingles")) / 8_000).alias("size")).where(F.col("size") > leaf),
         "large_classes",
     )
-    dealt = _deal(sets, "class", sizes, leaf, 4_000, sets.count())
+    dealt = _deal(sets.join(sizes, "class", "left"), "class", leaf, 4_000, sets.count())
     exact = stored(dealt.groupBy("task").applyInArrow(_compare_sets(threshold), "key long, leader long, links long"), "exact_links")
     if sizes.count():
         final = connected_components(exact.select(F.col("key").alias("a"), F.col("leader").alias("b")))
