@@ -37,3 +37,8 @@ def date_form(col: Column | str) -> Column:
         .when(parse_us_date(c).isNotNull(), F.lit("us"))
         .otherwise(F.lit("invalid"))
     )
+
+
+def parse_calendar_date(col: Column | str) -> Column:
+    """The date of a text that is exactly a valid ISO or US date, else null."""
+    return F.coalesce(parse_iso_date(col), parse_us_date(col))

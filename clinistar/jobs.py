@@ -341,3 +341,22 @@ def catalog_update(spark: SparkSession, source_dir: str) -> DataFrame:
 def length_of_stay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per diagnosis: usable stays and their length in days (min, mean, approximate median, max)."""
     return reports.length_of_stay(read_table(spark, source_dir, "medical_records"))
+
+
+def readmission_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per diagnosis: the share of stays followed by another admission within 30 days."""
+    return reports.readmission_rate(read_table(spark, source_dir, "medical_records"))
+
+
+def trial_lab_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per trial enrolment and lab test: the value before enrolment and the latest after it."""
+    names = ("trial_participants", "clinical_trials", "lab_results")
+    return reports.trial_lab_change(*[read_table(spark, source_dir, n) for n in names])
+
+
+def fact_table_by_trial(spark: SparkSession, source_dir: str, trial: str | None = None) -> DataFrame:
+    """All fact rows of one trial (by default the largest), from a copy partitioned by trial."""
+    path = files.table_folder(new_work_folder(spark, "fact_table_by_trial"), "parquet", "fact_table")
+    name = "fact_table_by_trial"
+    warehouse.publish_fact_by_trial(star.fact_table(_tables(spark, source_dir)), path, name)
+    return warehouse.fact_of_trial(spark, name, warehouse.largest_trial(spark, name) if trial is None else trial)

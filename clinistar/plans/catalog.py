@@ -14,10 +14,13 @@ from pyspark.sql import types as T
 from clinistar.sources.csv import CSV_READ_OPTIONS
 
 # Options stored with a CSV catalog entry: the shared read options, without
-# the header check (older files may have shorter headers after a widening)
-# and without the quoted-empty marker, so catalog readers see plain values.
+# the header check (older files may have shorter headers after a widening).
+# Only an unquoted empty field is null: the reader puts the null marker there,
+# and a quoted empty field stays an empty string, as in the other formats.
 CATALOG_CSV_OPTIONS: dict[str, str] = {
-    k: v for k, v in CSV_READ_OPTIONS.items() if k not in ("emptyValue", "mode")
+    **{k: v for k, v in CSV_READ_OPTIONS.items() if k != "mode"},
+    "emptyValue": "",
+    "nullValue": "\u0001",
 }
 
 

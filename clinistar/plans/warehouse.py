@@ -222,3 +222,29 @@ def format_parity(spark: SparkSession, folders: Mapping[str, Mapping[str, str]])
 def star_query_catalog(spark: SparkSession, database: str) -> DataFrame:
     """The trial and gender question over the catalogued Parquet star."""
     return spark.sql(STAR_QUERY_CATALOG_SQL.format(database=f"`{database}`"))
+
+
+def publish_fact_by_trial(fact: DataFrame, path: str, name: str) -> None:
+    """Write the fact with one partition per trial name and register it as catalog table ``name``.
+
+    Partitions are named by a digest of the trial name. Names of any length, empty
+    ones and those that differ only in case or blanks so get folders of their
+    own, and the name itself stays a column. Rows are gathered by trial before
+    the write, with large trials split over several tasks.
+    """
+    keyed = fact.withColumn("trial_key", F.sha2("trial_name", 256)).hint("rebalance", "trial_key")
+    keyed.write.mode("overwrite").format("parquet").option("path", path).partitionBy("trial_key").saveAsTable(name)
+
+
+def largest_trial(spark: SparkSession, name: str) -> str | None:
+    """The trial name with the most fact rows; the first by code point among equals."""
+    counts = spark.table(name).where("trial_name is not null").groupBy("trial_name").count()
+    top = counts.orderBy(F.desc("count"), "trial_name").first()
+    return top.trial_name if top else None
+
+
+def fact_of_trial(spark: SparkSession, name: str, trial: str | None) -> DataFrame:
+    """All fact rows of one trial name; reads that trial's partition only."""
+    wanted = F.lit(trial).cast("string")
+    rows = spark.table(name).where((F.col("trial_key") == F.sha2(wanted, 256)) & (F.col("trial_name") == wanted))
+    return rows.drop("trial_key")

@@ -251,3 +251,26 @@ def test_incremental_ingest_in_bounded_batches(spark):
     ingest_available(spark, raw, ["id", "t"], target, checkpoint, max_files_per_trigger=2)
     assert sorted(r.id for r in read_ingested(spark, target, ["id", "t"]).collect()) == ["0", "1", "2", "3", "4"]
     assert len([d for d in os.listdir(target) if d.startswith("batch_id=")]) == 3
+
+
+@pytest.mark.parametrize("fmt", ["csv", "parquet", "json"])
+def test_catalog_entries_keep_nulls_and_empty_strings_apart(spark, fmt):
+    rows = [("1", None), ("2", ""), ("3", " x "), ("4", 'a "b", c')]
+    df = spark.createDataFrame(rows, "id string, t string")
+    path = os.path.join(_scratch(), fmt)
+    files.write_table(df, path, fmt)
+    name = catalog.register_table(spark, f"kept_apart_{fmt}", path, fmt, schema=df.schema)
+    assert sorted(map(tuple, spark.table(name).collect())) == rows
+
+
+def test_fact_copy_by_trial_reads_one_partition(spark):
+    from clinistar.plans import warehouse
+
+    rows = [("1", "A"), ("1", "A"), ("2", "a"), ("3", "A "), ("4", ""), ("5", None), ("6", "007"), ("7", "x" * 400)]
+    name = "fact_copy_by_trial"
+    warehouse.publish_fact_by_trial(spark.createDataFrame(rows, "record_id string, trial_name string"), os.path.join(_scratch(), "fact"), name)
+    assert warehouse.largest_trial(spark, name) == "A"
+    for trial in {t for _, t in rows if t is not None} | {"unknown"}:
+        found = warehouse.fact_of_trial(spark, name, trial)
+        assert sorted(map(tuple, found.collect())) == [r for r in rows if r[1] == trial]
+        assert len(found.inputFiles()) <= 1
