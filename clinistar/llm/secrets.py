@@ -10,8 +10,10 @@ rows between machines.
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -140,16 +142,20 @@ def fit_scanner(
     labelled: DataFrame | None = None,
     text_col: str = "text",
     max_docs: int = 20_000,
+    max_findings: int = 20_000,
     dictionary_size: int = 400,
     trees: int = 15,
 ) -> SecretScanner:
     """Train the forest on labelled findings.
 
     ``labelled`` has ``value``, ``whole`` (the word that holds it), ``before``,
-    ``after`` and ``label`` (1 for a secret). Without it, findings from about
-    ``max_docs`` texts, chosen by a hash, are labelled by :func:`rule_labels`. The
-    dictionary is the most frequent words of those texts. Without findings of
-    both labels nothing is called a secret.
+    ``after`` and ``label`` (1 for a secret). Without it, the findings of all texts
+    are labelled by :func:`rule_labels`. The forest learns from up to
+    ``max_findings`` different findings of each label, chosen by a hash; those of
+    the rarer label are repeated until both weigh about the same, so a few
+    credentials in a large corpus are enough. The dictionary is the most frequent
+    words of about ``max_docs`` texts. Without findings of both labels nothing is
+    called a secret.
     """
     share = min(1.0, max_docs / max(1, docs.count()))
     chosen = F.pmod(F.xxhash64(F.col(text_col), F.lit(9)), F.lit(1 << 30)) < int(share * (1 << 30))
@@ -159,11 +165,20 @@ def fit_scanner(
     common = words.groupBy("w").count().orderBy(F.desc("count"), "w").limit(dictionary_size).collect()
     dictionary = [r.w for r in common]
     if labelled is None:
-        labelled = rule_labels(_one_per_row(_candidates(sample, "_text")))
-    row = F.struct("value", "whole", "before", "after")
-    rows = labelled.select("label", array_to_vector(_features(row, dictionary)).alias("features"))
-    rows = stored(rows, "labelled_findings")
-    if rows.select("label").distinct().count() < 2:
+        labelled = rule_labels(_one_per_row(_candidates(docs.select(F.col(text_col).alias("_text")), "_text")))
+    fields = ("value", "whole", "before", "after")
+    labelled = stored(labelled.select("label", *fields).distinct(), "labelled_findings")
+    counts = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
+    if len(counts) < 2:
         return SecretScanner([], dictionary)
+    taken = {label: min(n, max_findings) for label, n in counts.items()}
+    place = F.pmod(F.xxhash64(*fields, F.lit(11)), F.lit(1 << 30))
+    parts = [
+        labelled.where((F.col("label") == label) & (place < math.ceil(taken[label] / n * (1 << 30))))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(max(1, max(taken.values()) // taken[label])))))
+        for label, n in counts.items()
+    ]
+    rows = reduce(DataFrame.unionByName, parts)
+    rows = stored(rows.select("label", array_to_vector(_features(F.struct(*fields), dictionary)).alias("features")), "training_findings")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=5, seed=4, featureSubsetStrategy="sqrt").fit(rows.coalesce(4))
     return SecretScanner([t.toDebugString for t in forest.trees], dictionary)

@@ -184,6 +184,16 @@ def test_secrets_are_found_and_masked(spark):
     assert all(clean[i] == text for i, text in rows if i % 4)
 
 
+def test_a_rare_secret_is_learned_from_the_whole_corpus(spark):
+    """The credentials are made up for the test."""
+    value = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    rows = [(i, f"order {value(i)} of page{i}.example.com was sent") for i in range(4000)]
+    rows += [(4000 + i, f'set password = "{value(-1 - i)}" here') for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = secrets.fit_scanner(docs, max_docs=20).findings(docs).where("is_secret")
+    assert {r.doc_id for r in found.collect()} == {4000, 4001, 4002}
+
+
 def test_languages_of_texts_kept_apart(spark):
     draw = random.Random(5)
     letters = {"aa": "the and ing tion was her".split(), "bb": "der und ich ung sch ein".split(), "cc": "que los ado ción para est".split()}
