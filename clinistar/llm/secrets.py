@@ -1,6 +1,7 @@
 """Secret scanning with a random forest that removes false positives.
 
-Long words with digits are candidates. A forest trained on labelled findings
+Long strings in words with digits are candidates, and so is whatever follows a
+credential's name and = or :, or stands as the password in an address. A forest trained on labelled findings
 tells credentials from other strings by the candidate's length, how often it
 changes between kinds of characters, how much of it is dictionary words, whether
 it looks like a path or address, and the words beside it. The fitted trees are
@@ -28,24 +29,50 @@ MASK = "[SECRET]"
 KEY_NAMES = "pass|passwd|password|pwd|secret|token|api[_-]?key|apikey|access[_-]?key|auth|bearer|credential|private"
 # Fixed beginnings of credentials that public services issue.
 KNOWN_FORMS = "^(AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35})$"
-FEATURES = ("length", "changes", "digits", "capitals", "distinct", "dictionary", "path", "address", "key_name", "assigned", "known_words")
+FEATURES = ("length", "changes", "digits", "capitals", "distinct", "dictionary", "path", "address", "key_name", "assigned", "given", "known_words")
+_NAME = f"(?:{KEY_NAMES})(?:[_-]?(?:key|value))?[0-9]*[\"'\\]\\\\]*"
+# A credential's name with = or :, or an address up to its password.
+_GIVEN = f"(?:{_NAME}[=:]+>?|://[^/:@]*:(?![0-9]*(?:/|$)))"
+_RUN = "A-Za-z0-9_+/.~@-"
+_PAIR = "[\"']?[&;,][\"']?[A-Za-z0-9_.-]+[\"']?[=:]"
+# In this order: the password in an address; a quoted value; a value up to the next name or the word's end; a long string.
+_CANDIDATE = (
+    "(?is)://[^/:@]*:[^/]+(?=@)"
+    f"|{_NAME}[=:]+>?(?:\\\\?\"(?![\"\\\\]).+?(?=\\\\?\"|\\z)|'(?!').+?(?='|\\z)|(?![\"'\\\\]).+?(?=[\"',;]{{0,9}}\\z|{_PAIR}))"
+    f"|(?<![{_RUN}])(?![{_RUN}]*{_NAME}[=:])[{_RUN}]{{{LEAST_LENGTH},}}+=*"
+)
+_MAIL = "^[A-Za-z0-9_.+-]+@[A-Za-z0-9-]+([.][A-Za-z0-9-]+)+$"
 
 
 def _candidates(docs: DataFrame, text_col: str) -> DataFrame:
-    """Append ``_found``: each candidate's word number, value, the text before it in its word, and its neighbours."""
+    """Append ``_found``: each candidate's word number, value, the value with the name it is given to, and its neighbours."""
 
     def found(words: Column) -> Column:
         near = lambda i, n: F.coalesce(F.get(words, i + n), F.lit(""))
-        parts = lambda i: F.struct(
-            i.alias("word"),
-            F.regexp_extract(near(i, 0), "([A-Za-z0-9_+/.~@-]{%d,}=*)[^A-Za-z0-9]*$" % LEAST_LENGTH, 1).alias("value"),
-            near(i, 0).alias("whole"),
-            F.concat_ws(" ", near(i, -2), near(i, -1)).alias("before"),
-            near(i, 1).alias("after"),
-        )
-        long_ = lambda i: (F.length(F.get(words, i)) >= LEAST_LENGTH) & F.get(words, i).rlike("[0-9]")
-        places = F.filter(F.sequence(F.lit(0), F.size(words) - 1), long_)
-        return F.filter(F.transform(places, parts), lambda c: c.value != "")
+        ends = lambda word: word.endswith("=") | word.endswith(":") | word.endswith(">")
+        opens = lambda i: near(i, 0).startswith("=") | near(i, 0).startswith(":")
+
+        def lead(i: Column) -> Column:
+            """The name that the words before give to this one, as in ``password = x``."""
+            name = F.regexp_extract(F.concat_ws(" ", near(i, -2), near(i, -1)), f"(?i)({_NAME}) ?[=:]+>?$", 1)
+            open_name = F.regexp_extract(near(i, -1), f"(?i){_NAME}$", 0)
+            return F.when(ends(near(i, -1)) & (name != ""), F.concat(name, F.lit("="))).when(opens(i), open_name).otherwise("")
+
+        def parts(i: Column) -> Column:
+            matches = F.regexp_extract_all(F.concat(lead(i), near(i, 0)), F.lit(_CANDIDATE), F.lit(0))
+            one = lambda m: F.struct(
+                i.alias("word"),
+                F.regexp_replace(m, f"(?i)^(?:{_NAME}[=:]+>?\\\\?[\"']?|://[^/:@]*:)", "").alias("value"),
+                m.alias("whole"),
+                F.concat_ws(" ", near(i, -2), near(i, -1)).alias("before"),
+                near(i, 1).alias("after"),
+            )
+            return F.transform(matches, one)
+
+        long_ = lambda i: (F.length(near(i, 0)) >= LEAST_LENGTH) & near(i, 0).rlike("[0-9]")
+        assigned = lambda i: near(i, 0).contains("=") | near(i, 0).contains(":") | ends(near(i, -1))
+        places = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: (near(i, 0) != "") & (long_(i) | assigned(i)))
+        return F.filter(F.flatten(F.transform(places, parts)), lambda c: c.value != "")
 
     text = F.coalesce(F.col(text_col), F.lit(""))
     return docs.withColumn("_found", let(F.split(text, "[ \\t-\\r]+"), found))
@@ -76,9 +103,10 @@ def _features(c: Column, dictionary: list[str]) -> Column:
         F.size(F.array_distinct(F.split(value, ""))) / size,
         F.length(F.array_join(known, "")) / size,
         flag(value.rlike("[a-z]/[a-z]|[.](com|org|net|html?|txt|py)")),
-        flag(value.contains("@")),
+        flag(value.rlike(_MAIL)),
         flag(name.rlike(KEY_NAMES)),
         flag(F.concat_ws(" ", c.before, c.whole).rlike("[=:]")),
+        flag(c.whole.rlike(f"(?i){_GIVEN}")),
         F.size(beside).cast("double"),
     )
 
@@ -86,15 +114,15 @@ def _features(c: Column, dictionary: list[str]) -> Column:
 def rule_labels(findings: DataFrame) -> DataFrame:
     """Label the findings that a strict rule decides; leave out the others.
 
-    Credentials: known service formats, and mixed strings assigned to a
-    credential's name. Others: addresses, plain numbers, paths, and strings
-    far from any such name.
+    Credentials: known service formats, and mixed strings given to a
+    credential's name. Others: mail addresses, plain numbers, plain words, and
+    strings far from any such name.
     """
     name = F.lower(F.concat_ws(" ", "before", "whole"))
-    mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]") & ~F.col("value").rlike("[@]|[.](com|org|net)")
-    assigned = name.rlike(f"({KEY_NAMES})[\"' ]*[=:]")
-    secret = F.col("value").rlike(KNOWN_FORMS) | (assigned & mixed)
-    other = F.col("value").rlike("@|^[0-9./-]+$") | ~name.rlike(KEY_NAMES)
+    mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]") & ~F.col("value").rlike(f"{_MAIL}|^[a-z]+://|^[^@]*[.](com|org|net)")
+    given = F.col("whole").rlike(f"(?i){_GIVEN}")
+    secret = F.col("value").rlike(KNOWN_FORMS) | (given & mixed)
+    other = F.col("value").rlike(f"{_MAIL}|^[0-9./-]+$|^[A-Za-z]?[a-z]*[.!?)]*$") | ~(given | name.rlike(KEY_NAMES))
     return findings.withColumn("label", F.when(secret, 1.0).when(other, 0.0)).where("label is not null")
 
 
@@ -132,8 +160,12 @@ class SecretScanner:
 
     def redact(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """The same rows and columns with every secret in the text replaced by a mask; null texts stay null."""
-        secrets = F.filter("_found", lambda c: c.score >= 0.5)
-        clean = F.aggregate(secrets, F.col(text_col), lambda text, c: F.replace(text, c.value, F.lit(MASK)))
+        secrets = F.transform(F.filter("_found", lambda c: c.score >= 0.5), lambda c: F.struct(F.length(c.value).alias("size"), c.value.alias("value")))
+        # Longest first, so that no secret is cut by a shorter one; short ones only where they stand alone.
+        secrets = F.sort_array(F.array_distinct(secrets), asc=False)
+        alone = lambda value: F.concat(F.lit("(?<![A-Za-z0-9])\\Q"), F.replace(value, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E(?![A-Za-z0-9])"))
+        mask = lambda text, c: F.when(c.size >= LEAST_LENGTH, F.replace(text, c.value, F.lit(MASK))).otherwise(F.regexp_replace(text, alone(c.value), F.lit(MASK)))
+        clean = F.aggregate(secrets, F.col(text_col), mask)
         return self._scored(docs, text_col).withColumn(text_col, clean).select(*docs.columns)
 
 

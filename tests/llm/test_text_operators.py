@@ -194,6 +194,27 @@ def test_a_rare_secret_is_learned_from_the_whole_corpus(spark):
     assert {r.doc_id for r in found.collect()} == {4000, 4001, 4002}
 
 
+def test_secrets_inside_words_and_short_ones(spark):
+    """The credentials are made up for the test."""
+    forms = {
+        "a81f0c22d9e14b7c9f00": "see https://api.example.com/v1?api_key={}&user=bob now",
+        "Abc123def456ghi": '{{"password":"{}","user":"bob"}}',
+        "s3cretPassw0rd9": "postgres://admin:{}@db.example.com:5432/prod",
+        "Tr0ub4dor!x&9Q": "password={}",
+        "hunter2024": 'password="{}"',
+        "p@ss1": "db_password: {} max10",
+    }
+    rows = [(i, form.format(value)) for i, (value, form) in enumerate(forms.items())]
+    other = ("author: Jane wrote it", "password: required", "card 4000123412341234 was used", "page12345.example.com/index", "time: 12:30 at gate=B7")
+    rows += [(100 + i, other[i % 5]) for i in range(100)]
+    rows += [(300 + i, f"token={hashlib.sha1(str(i).encode()).hexdigest()[: 6 + i % 30]}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in secrets.fit_scanner(docs).redact(docs).collect()}
+    for i, (_, form) in enumerate(forms.items()):
+        assert clean[i] == form.format("[SECRET]")
+    assert all(clean[i] == text for i, text in rows if 100 <= i < 200)
+
+
 def test_languages_of_texts_kept_apart(spark):
     draw = random.Random(5)
     letters = {"aa": "the and ing tion was her".split(), "bb": "der und ich ung sch ein".split(), "cc": "que los ado ción para est".split()}
