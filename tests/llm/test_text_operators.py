@@ -109,6 +109,14 @@ def test_word_counts_and_lattice_probability(docs):
         assert found[i].train_tokens == total and found[i].score < 0
 
 
+def test_long_unseen_words_have_no_least_probability(spark):
+    draw = random.Random(8)
+    long_ = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=1200))
+    docs = spark.createDataFrame([(0, "a b c"), (1, long_[:600]), (2, long_)], "doc_id long, text string")
+    found = _by_id(subword_lm.score_texts(docs, load_model(default_model()), F.col("doc_id") == 0))
+    assert found[2].score < 1.8 * found[1].score < -1000
+
+
 def test_lattice_sums_over_every_segmentation():
     import numpy as np
 
