@@ -133,6 +133,36 @@ def test_lattice_sums_over_every_segmentation():
     assert -200 < found[3] < -20
 
 
+def test_piece_weights_come_from_every_training_word(spark):
+    start = subword_lm.Lattice({"▁": 1.0, "a": 2.0, "b": 1.0, "ab": 3.0, "▁a": 1.0, "ba": 0.5}, 0.001)
+
+    def ways(word: str):
+        return [[]] if not word else [[s, *rest] for s in start.pieces if word.startswith(s) for rest in ways(word[len(s) :])]
+
+    words, used = ["a", "abab", "bba", "abbaab"], Counter()
+    for word in words:
+        found = [(math.prod(start.pieces[s] for s in way), way) for way in ways("▁" + word)]
+        for p, way in found:
+            used.update({s: way.count(s) * p / sum(q for q, _ in found) for s in set(way)})
+    pack = lambda n, numbers: b"".join(x.to_bytes(n, "little") for x in numbers)
+    table = lambda words: ("".join(words).encode(), pack(4, map(len, words)), pack(8, [1] * len(words)))
+    rows = spark.createDataFrame([table(words[:2]), table(words[2:])], "letters binary, length binary, count binary")
+    fitted = subword_lm.fit_lattice(start, rows, rounds=1, prior=1.0)
+    total = sum(used.values()) + 1.0
+    assert fitted.pieces == pytest.approx({s: (used[s] + p) / total for s, p in start.pieces.items()})
+    far = spark.createDataFrame([table(["ab" * 2000])], "letters binary, length binary, count binary")
+    assert subword_lm.fit_lattice(start, far, rounds=1).pieces["ab"] > start.pieces["ab"]
+
+
+def test_long_training_words_count_for_the_pieces(spark):
+    score = lambda word: _by_id(
+        subword_lm.score_texts(
+            spark.createDataFrame([(0, word), (1, "zebra")], "doc_id long, text string"), load_model(default_model()), F.col("doc_id") == 0
+        )
+    )[1].score
+    assert score("zebra" * 4000) > score("mouth" * 4000) + 0.5
+
+
 def test_encoding_agrees_with_the_reference_library_and_decodes(docs):
     from sentencepiece import SentencePieceProcessor
 
