@@ -3,12 +3,12 @@
 A SentencePiece model file is read (:mod:`clinistar.llm.piece_model`) and
 rebuilt as a ``tokenizers`` pipeline: its normaliser, the space marker, the
 pieces with their scores or merge order, and the fallback to bytes for
-characters without a piece. Batches are encoded on several threads. A share of
-the texts is also encoded with the ``sentencepiece`` library, and the result
-says whether both agree.
+characters without a piece. Batches are encoded on several threads. Everything is
+also encoded with the ``sentencepiece`` library, and the result says for every
+text whether both agree.
 
 Where no piece joins a word to the next one, a batch's distinct words are
-encoded once and the texts put together from them.
+encoded and compared once and the texts put together from them.
 """
 
 from __future__ import annotations
@@ -124,6 +124,31 @@ class WordEncoder:
         return ids, bounds, np.array(same, bool)
 
 
+def _agreement(reference, words: list[bytes], ids: np.ndarray, bounds: np.ndarray, together: int = 200) -> np.ndarray:
+    """Whether the reference library gives each word, with the blanks before it, the same piece numbers.
+
+    Words are compared in long strings, and one by one where a string differs. A
+    letter in front keeps the first word's blanks as they are.
+    """
+    front = reference.encode("a")
+    same = np.ones(len(words), bool)
+
+    def agrees(rows: list[int]) -> bool:
+        text = b"".join(words[i] for i in rows)
+        lead = front if text[:1] == b" " else []
+        found = reference.encode(("a" if lead else "") + text.decode())
+        return found == lead + [x for i in rows for x in ids[bounds[i] : bounds[i + 1]].tolist()]
+
+    plain = [i for i, w in enumerate(words) if w[:1] == b" " and w[-1:] != b" "]
+    alone = [i for i, w in enumerate(words) if w[:1] != b" " or w[-1:] == b" "]
+    for at in range(0, len(plain), together):
+        if not agrees(plain[at : at + together]):
+            alone += plain[at : at + together]
+    for i in alone:
+        same[i] = agrees([i])
+    return same
+
+
 class Codec:
     """Encodes and decodes batches; builds its tokenizers once per Python process."""
 
@@ -155,25 +180,34 @@ class Codec:
         """The text of each list of piece numbers."""
         return self._whole().decode_batch(ids, skip_special_tokens=False)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All piece numbers in a row, the bounds of each text's share, and whether decoding restores it."""
+    def encode(self, texts: pa.Array, reference) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All piece numbers in a row, the bounds of each text's share, whether decoding restores it, and whether ``reference`` agrees."""
         self._ready()
+        equal = lambda text, ids: reference.encode(text) == ids.tolist()
         if self.words is None:
             plain = [t or "" for t in texts.to_pylist()]
             ids, bounds = _flat([e.ids for e in self._whole().encode_batch_fast(plain, add_special_tokens=False)])
             back = self.decode([ids[a:b].tolist() for a, b in zip(bounds, bounds[1:], strict=False)])
-            return ids, bounds, np.array([a == b for a, b in zip(plain, back, strict=True)], bool)
-        texts = texts.fill_null("")
+            parity = [equal(t, ids[a:b]) for t, a, b in zip(plain, bounds, bounds[1:], strict=False)]
+            return ids, bounds, np.array([a == b for a, b in zip(plain, back, strict=True)], bool), np.array(parity, bool)
+        plain = texts = texts.fill_null("")
         if self.model.dummy_prefix:
             texts = pc.if_else(pc.equal(pc.binary_length(texts), 0), texts, pc.binary_join_element_wise(" ", texts, ""))
         value, start, end, owner, parts = _word_stretches(texts)
         _, first, place = np.unique(value, return_index=True, return_inverse=True)
-        ids, at, same = self.words.encode([parts[a:b] for a, b in zip(start[first].tolist(), end[first].tolist(), strict=True)])
+        words = [parts[a:b] for a, b in zip(start[first].tolist(), end[first].tolist(), strict=True)]
+        ids, at, same = self.words.encode(words)
+        agree = _agreement(reference, words, ids, at)
         size = np.diff(at)[place]
         ends = np.cumsum(size)
         ids = ids[np.repeat(at[place] - ends + size, size) + np.arange(int(size.sum()))]
         bounds = np.concatenate([[0], ends])[np.searchsorted(owner, np.arange(len(texts) + 1))]
-        return ids, bounds, np.bincount(owner[~same[place]], minlength=len(texts)) == 0
+        every = lambda good: np.bincount(owner[~good[place]], minlength=len(texts)) == 0
+        parity = every(agree)
+        # The library reads the marker itself as a blank, so it can join words there.
+        for i in np.flatnonzero(pc.match_substring(plain, SPACE).to_numpy(zero_copy_only=False)):
+            parity[i] = equal(plain[int(i)].as_py(), ids[bounds[i] : bounds[i + 1]])
+        return ids, bounds, every(same), parity
 
 
 def _flat(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -214,8 +248,9 @@ def encode_texts(
     * ``n_tokens``,
     * ``round_trip``: whether decoding gives the text back. Models whose
       normaliser changes a text, by design, do not restore it,
-    * ``parity``: whether the ``sentencepiece`` library gives the same numbers,
-      for one text in ``check_every`` chosen by its content; null for others.
+    * ``parity``: whether the ``sentencepiece`` library gives the same numbers.
+      Where words are encoded alone they are compared alone; one text in
+      ``check_every``, chosen by its content, is also compared as a whole.
 
     An empty text has no pieces. A null text gives null in all four.
     """
@@ -228,20 +263,19 @@ def encode_texts(
         reference = SentencePieceProcessor(model_proto=content)
         for batch in batches:
             for at, texts in text_slices(batch.column(text_at), _BATCH_BYTES):
-                ids, bounds, same = codec.encode(texts)
+                ids, bounds, same, parity = codec.encode(texts, reference)
                 rows = batch.slice(at, len(texts))
                 null = texts.is_null().to_numpy(zero_copy_only=False)
                 checked = np.flatnonzero(rows.column(rows.num_columns - 1).fill_null(False).to_numpy(zero_copy_only=False) & ~null)
-                parity = np.full(len(texts), None, object)
                 for i in checked:
-                    parity[i] = reference.encode(texts[int(i)].as_py()) == ids[bounds[i] : bounds[i + 1]].tolist()
+                    parity[i] &= reference.encode(texts[int(i)].as_py()) == ids[bounds[i] : bounds[i + 1]].tolist()
                 yield pa.RecordBatch.from_arrays(
                     [
                         *(rows.column(i) for i in kept),
                         pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids), mask=pa.array(null)),
                         pa.array(np.diff(bounds).astype(np.int32), mask=null),
                         pa.array(same, mask=null),
-                        pa.array(parity, pa.bool_()),
+                        pa.array(parity, mask=null),
                     ],
                     names,
                 )

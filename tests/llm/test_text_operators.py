@@ -175,6 +175,33 @@ def test_encoding_agrees_with_the_reference_library_and_decodes(docs):
         assert found[i].parity is (None if text is None else True)
 
 
+def test_every_text_is_compared_with_the_reference_library(spark, docs, monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+    from sentencepiece import SentencePieceProcessor
+
+    rows = sentencepiece_codec.encode_texts(docs, default_model())
+    assert all(r.parity is (None if r.text is None else True) for r in rows.collect())
+
+    reference = SentencePieceProcessor(model_file=default_model())
+    texts = ["one two", "a  b ", " ", "", "   x", "two words", "x▁ y▁▁ z"]
+    with open(default_model(), "rb") as file:
+        codec = sentencepiece_codec.Codec(file.read(), 1)
+    ids, bounds, _, parity = codec.encode(pa.array(texts), reference)
+    expected = [reference.encode(t) == ids[a:b].tolist() for t, a, b in zip(texts, bounds, bounds[1:], strict=False)]
+    assert parity.tolist() == expected and all(expected[:6])
+    right = codec.words.encode
+
+    def wrong(words):
+        ids, at, same = right(words)
+        ids[at[words.index(b" two")]] += 1
+        return ids, at, same
+
+    monkeypatch.setattr(codec.words, "encode", wrong)
+    parity = codec.encode(pa.array(texts), reference)[3]
+    assert np.flatnonzero(~parity[:6]).tolist() == [0, 5]
+
+
 def test_fingerprints_estimate_likeness_and_merge(spark):
     draw = random.Random(3)
     words = [f"w{i}" for i in range(5000)]
