@@ -222,8 +222,9 @@ def near_duplicates(
     Returns one row per input row: the id, ``class_id`` (the smallest id of the
     class), ``n_links`` (other distinct texts with a Jaccard similarity of
     ``threshold`` or more), ``n_copies`` (rows with the same text, itself
-    included) and ``text_key``, a hash of the text. ``recall`` is the
-    probability that a pair just at the threshold is found.
+    included), ``text_key``, a hash of the text, and ``class_key``, that of the
+    text with the class's smallest id. ``recall`` is the probability that a pair
+    just at the threshold is found.
 
     Null texts count as empty; all empty texts are copies of each other. Texts
     without words have no links. Rows may repeat and ids may be null; a class
@@ -257,20 +258,21 @@ def near_duplicates(
     counts = exact.groupBy("key").agg(F.sum("links").alias("n_links"))
     known = firsts.join(final.withColumnRenamed("node", "key"), "key", "left").join(counts, "key", "left")
     known = known.withColumn("component", F.coalesce("component", "key"))
-    heads = known.groupBy("component").agg(F.min("first").alias("class_id"))
-    found = stored(known.join(heads, "component").select("key", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "copies"), "text_classes")
+    head = F.min(F.struct(F.col("first").isNull(), "first", "key"))
+    heads = known.groupBy("component").agg(head.alias("head")).select("component", F.col("head.first").alias("class_id"), F.col("head.key").alias("class_key"))
+    found = stored(known.join(heads, "component").select("key", "class_id", "class_key", F.coalesce("n_links", F.lit(0)).alias("n_links"), "copies"), "text_classes")
     return slim.join(found, "key").select(
-        F.col("_id").alias(id_col), "class_id", "n_links", F.col("copies").alias("n_copies"), F.col("key").alias("text_key")
+        F.col("_id").alias(id_col), "class_id", "n_links", F.col("copies").alias("n_copies"), F.col("key").alias("text_key"), "class_key"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
     """Keep one row of each class of near-duplicates, that with the smallest id.
 
-    All columns stay. Rows without an id are kept once per distinct text.
+    All columns stay. A row without an id is kept only if its whole class has none.
     """
     found = near_duplicates(docs, id_col, text_col, threshold)
-    heads = found.where(F.col(id_col).eqNullSafe(F.col("class_id")) | F.col(id_col).isNull())
+    heads = found.where(F.col(id_col).eqNullSafe(F.col("class_id")) & (F.col("text_key") == F.col("class_key")))
     heads = heads.select(F.col(id_col).alias("_head"), F.col("text_key").alias("_head_key")).distinct()
     rows = docs.withColumns({"_id": F.col(id_col), "_key": F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))})
     kept = rows.join(heads, (F.col("_key") == F.col("_head_key")) & F.col("_id").eqNullSafe(F.col("_head")))

@@ -89,6 +89,15 @@ def test_near_duplicates_match_all_pairs(docs):
     assert {r.doc_id for r in kept.collect()} == {r.class_id for r in found.values()}
 
 
+def test_one_row_of_each_class_is_kept_without_ids(spark):
+    words = [f"w{i}" for i in range(200)]
+    text, near = " ".join(words), " ".join([*words[:-1], "end"])
+    rows = [(7, text), (None, text), (None, near), (None, "only " + near[::-1]), (None, "only " + near[::-1]), (None, "only " + near[::-1] + " x"), (8, "other")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in jaccard_join.drop_near_duplicates(docs).collect()]
+    assert len(kept) == 3 and {(7, text), (8, "other")} < set(kept)
+
+
 def test_components_of_chains_and_rings(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 102), (102, 100), (7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
