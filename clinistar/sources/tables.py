@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clinistar.schemas import SOURCE_COLUMNS, SOURCE_TABLES, source_schema
+from clinistar.session import run_concurrently
 
 
 def table_path(root: str, name: str) -> str:
@@ -23,14 +24,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
     A missing or renamed column is an error, not a column of nulls.
     """
-    if name in SOURCE_COLUMNS:
-        missing = [c for c in SOURCE_COLUMNS[name] if c not in spark.read.parquet(table_path(root, name)).columns]
-        if missing:
-            raise ValueError(f"{table_path(root, name)} lacks the columns {missing}")
-        return spark.read.schema(source_schema(name)).parquet(table_path(root, name))
-    return spark.read.parquet(table_path(root, name))
+    path = table_path(root, name)
+    found = spark.read.parquet(path)
+    if name not in SOURCE_COLUMNS:
+        return found
+    present = set(found.columns)
+    missing = [c for c in SOURCE_COLUMNS[name] if c not in present]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {missing}")
+    return spark.read.schema(source_schema(name)).parquet(path)
 
 
 def read_sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The six source tables as DataFrames, keyed by table name."""
-    return {name: read_table(spark, root, name) for name in SOURCE_TABLES}
+    """The six source tables as DataFrames, keyed by table name.
+
+    Each table's columns are read from its files once, side by side.
+    """
+    return run_concurrently({name: (lambda n=name: read_table(spark, root, n)) for name in SOURCE_TABLES}, len(SOURCE_TABLES))
