@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinistar.llm import hamming_search, jaccard_join, language_id, mixing, repeats, secrets, sentencepiece_codec, subword_lm, toxicity
+from clinistar.llm import (
+    fill_middle, filter_audit, hamming_search, jaccard_join, language_id, mixing, repeats, secrets,
+    sentencepiece_codec, subword_lm, token_files, toxicity,
+)
 from clinistar.llm.piece_model import default_model, load_model
+from clinistar.session import new_work_folder
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -81,3 +85,21 @@ def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Language of every document."""
     rows = language_id.identify_languages(_table(spark, source_dir, "documents"), _fold(4) != 2)
     return rows.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def moved_middles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digest of every document's fill-in-the-middle text, and of the text restored from it."""
+    return fill_middle.digests(fill_middle.moved_pieces(_table(spark, source_dir, "documents")))
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What every order of five quality filters removes at each step, per language."""
+    docs, labels = _table(spark, source_dir, "documents"), _table(spark, source_dir, "labels")
+    return filter_audit.audit_filters(filter_audit.mask_counts(docs, labels))
+
+
+def token_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document as read back from packed token files."""
+    folder = new_work_folder(spark, "token_files")
+    token_files.write_token_files(_table(spark, source_dir, "documents"), folder, token_files.default_tokenizer())
+    return token_files.read_documents(spark, folder)
