@@ -42,9 +42,13 @@ BLOCK = "<IBH"
 
 BLOCK_TOKENS = 4096
 PACKED_SHARE = 0.98  # of a block's differences fit the packed width
-FILE_TOKENS = 8_000_000  # a file closes after the texts that reach this
+FILE_TOKENS = 4_000_000  # a file closes after the texts that reach this
 TASK_BYTES = 64 << 20  # text per writing task
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 16 << 20
+_GATHERED_WORDS = 1 << 17
+
+WORD_MARK = "~"  # between words that are encoded in one string
+STRING_WORDS = 256
 
 
 def pack_block(tokens: np.ndarray, packed_share: float = PACKED_SHARE) -> bytes:
@@ -121,6 +125,36 @@ def _drops_blanks(tokenizer) -> bool:
     return all(encode(blank.join(["", *words, ""])) == sum(map(encode, words), []) for blank in (" ", "\n", " \t\r\n", "\v\f"))
 
 
+def _encode_words(tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Token numbers of all words in a row, and how many each word has.
+
+    Words are encoded in long strings, which costs much less than one by one, with a mark
+    between them. A string in which the mark's number turns up more often than it
+    was put there holds it in a word; its words are encoded singly.
+    """
+    mark = tokenizer.encode(WORD_MARK, add_special_tokens=False).ids
+    step = STRING_WORDS if len(mark) == 1 else 1
+    numbers, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+    for at in range(0, len(words), STRING_WORDS * 64):
+        part = words.slice(at, STRING_WORDS * 64)
+        bounds = pa.array(np.append(np.arange(0, len(part), step), len(part)), pa.int32())
+        strings = pc.binary_join(pa.ListArray.from_arrays(bounds, part), f" {WORD_MARK} ").to_pylist()
+        for i, found in enumerate(tokenizer.encode_batch_fast(strings, add_special_tokens=False)):
+            ids = np.array(found.ids, np.uint32)
+            count = min(step, len(part) - i * step)
+            marks = np.flatnonzero(ids == mark[0]) if count > 1 else np.zeros(0, np.int64)
+            if len(marks) == count - 1:
+                size = np.diff(np.concatenate([[-1], marks, [len(ids)]])) - 1
+                ids = np.delete(ids, marks)
+            else:
+                single = tokenizer.encode_batch_fast(part.slice(i * step, count).to_pylist(), add_special_tokens=False)
+                size = np.array([len(e.ids) for e in single])
+                ids = np.array([number for e in single for number in e.ids], np.uint32)
+            numbers.append(ids)
+            sizes.append(size)
+    return np.concatenate(numbers), np.concatenate(sizes)
+
+
 def encode_texts(tokenizer, texts: pa.Array, end_id: int | None, apart: bool) -> tuple[np.ndarray, np.ndarray]:
     """Token numbers of all texts in a row, and how many each text has, the end included.
 
@@ -130,19 +164,21 @@ def encode_texts(tokenizer, texts: pa.Array, end_id: int | None, apart: bool) ->
     if apart:
         words = pc.ascii_split_whitespace(texts)
         offsets = np.asarray(words.offsets) - words.offsets[0].as_py()
-        parts = words.flatten().dictionary_encode()
-        codes, distinct = np.asarray(parts.indices), parts.dictionary.to_pylist()
+        distinct = words.flatten().dictionary_encode()
+        codes = np.asarray(distinct.indices)
+        numbers, size = _encode_words(tokenizer, distinct.dictionary)
+        begin, before = np.cumsum(size) - size, np.append(0, np.cumsum(size[codes]))
+        tokens = np.empty(before[-1], np.uint32)
+        for at in range(0, len(codes), _GATHERED_WORDS):
+            some = codes[at : at + _GATHERED_WORDS]
+            start, stop = before[at], before[at + len(some)]
+            shift = np.repeat(begin[some] - before[at : at + len(some)], size[some])
+            tokens[start:stop] = numbers[shift + np.arange(start, stop)]
+        lengths = np.diff(before[offsets])
     else:
-        codes, offsets, distinct = np.arange(len(texts)), np.arange(len(texts) + 1), texts.to_pylist()
-    encoded = [e.ids for e in tokenizer.encode_batch_fast(distinct, add_special_tokens=False)]
-    size = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    numbers = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(size.sum()))
-    begin = np.cumsum(size) - size
-
-    length = size[codes]
-    before = np.append(0, np.cumsum(length))
-    tokens = numbers[np.repeat(begin[codes] - before[:-1], length) + np.arange(before[-1])]
-    lengths = np.diff(before[offsets])
+        encoded = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        lengths = np.array([len(ids) for ids in encoded], np.int64)
+        tokens = np.concatenate([np.zeros(0, np.uint32), *encoded])
     if end_id is None:
         return tokens, lengths
     ends = np.cumsum(lengths + 1) - 1
@@ -220,7 +256,8 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
                     continue
                 file = TokenFile(data.as_buffer())
                 docs = len(file.ids)
-                crc = [zlib.crc32(file.document(i).astype("<u4")) for i in range(docs)]
+                tokens = file.tokens(0, file.n_tokens).astype("<u4", copy=False)
+                crc = [zlib.crc32(tokens[a:b]) for a, b in zip(file.first[:-1].tolist(), file.first[1:].tolist())]
                 columns = [
                     pa.array([file.task] * docs, pa.int64()), pa.array([file.number] * docs, pa.int64()),
                     pa.array(file.ids, pa.int64()), pa.array(file.first[:-1]), pa.array(np.diff(file.first)), pa.array(crc, pa.int64()),

@@ -23,7 +23,7 @@ SCHEMA = "doc_id long, text string, lang string, row_id string, part int, place
 
 def _texts() -> list[str | None]:
     draw = random.Random(5)
-    words = ["a", "Bc", "día", "日本語", "x" * 40, "don't", "3.5%", "É", "THE", "🙂 ok"] + [f"w{i}" for i in range(300)]
+    words = ["a", "Bc", "día", "日本語", "x" * 40, "don't", "~", "x~~y", "3.5%", "É", "THE", "🙂 ok"] + [f"w{i}" for i in range(300)]
     gaps = [" ", "  ", "\n", "\t\r\n", " \v\f "]
     texts: list[str | None] = []
     for size in [draw.randrange(1, 30) for _ in range(60)] + [draw.randrange(180, 420) for _ in range(40)]:
