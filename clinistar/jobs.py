@@ -11,11 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clinistar.operators import keys, mapping, profile, quality
-from clinistar.plans import catalog, reports, star, warehouse
+from clinistar.plans import catalog, raw_load, reports, star, stays, warehouse
 from clinistar.session import new_work_folder
 from clinistar.sinks import files, landing
 from clinistar.sources import raw_zone
 from clinistar.sources.tables import read_sources, read_table
+from clinistar.streaming import fact_upkeep as upkeep
+from clinistar.streaming import lasting_keys as key_register
+from clinistar.streaming import patient_history as patient_versions
+from clinistar.streaming import profile_history as profiles
 
 # Catalog database the published star is registered in.
 WAREHOUSE_DATABASE = "hospital_warehouse"
@@ -230,8 +234,48 @@ def delivery_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def header_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current raw files whose header differs from their table's declared columns."""
-    return raw_zone.header_check(read_table(spark, source_dir, "landed_files"))
+    """Current raw files whose header differs from their table's declared columns.
+
+    They are written apart from the files that may be loaded by column position.
+    """
+    return raw_zone.separate_by_header(read_table(spark, source_dir, "landed_files"), new_work_folder(spark, "header_check"))
+
+
+def validated_raw_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per current raw file: records loaded into the clean tables and records quarantined."""
+    return raw_load.load_raw_zone(read_table(spark, source_dir, "landed_files"), new_work_folder(spark, "validated_raw_load"))
+
+
+# Tables that follow the raw deliveries. Later runs over the same folder take new deliveries only.
+
+
+def patient_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of every patient's registration, with the time it held."""
+    root = new_work_folder(spark, "patient_history")
+    patient_versions.extend_history(read_table(spark, source_dir, "landed_files"), root)
+    return patient_versions.patient_history(spark, root)
+
+
+def lasting_keys(spark: SparkSession, source_dir: str, dimension: str = "test_dim") -> DataFrame:
+    """A dimension whose rows keep their generated keys as raw files arrive."""
+    root = new_work_folder(spark, "lasting_keys")
+    key_register.extend_keys(read_table(spark, source_dir, "landed_files"), root, dimension)
+    return key_register.read_keys(spark, root, dimension)
+
+
+def profile_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivery and column: records, filled and distinct values delivered so far."""
+    root = new_work_folder(spark, "profile_history")
+    profiles.extend_profiles(read_table(spark, source_dir, "landed_files"), root)
+    return profiles.profile_history(spark, root)
+
+
+def fact_upkeep(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivery: fact rows that it added and removed, the current fact table being written."""
+    root = new_work_folder(spark, "fact_upkeep")
+    upkeep.update_fact(read_table(spark, source_dir, "landed_files"), root)
+    files.write_table(upkeep.current_fact(spark, root), f"{root}/fact_table", "parquet")
+    return upkeep.change_log(spark, root)
 
 
 # Sinks and the catalog
@@ -354,6 +398,22 @@ def trial_lab_change(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.trial_lab_change(*[read_table(spark, source_dir, n) for n in names])
 
 
+def events_by_admission(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every lab result and image with the stays during which it was made."""
+    names = ("medical_records", "lab_results", "imaging_results")
+    return stays.events_by_admission(*[read_table(spark, source_dir, n) for n in names])
+
+
+def daily_census(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per calendar day: patients in hospital, admissions and discharges."""
+    return stays.daily_census(read_table(spark, source_dir, "medical_records"))
+
+
+def lab_range_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every lab result marked low, normal or high against its reference range."""
+    return reports.lab_range_flags(read_table(spark, source_dir, "lab_results"))
+
+
 def fact_table_by_trial(spark: SparkSession, source_dir: str, trial: str | None = None) -> DataFrame:
     """All fact rows of one trial (by default the largest), from a copy partitioned by trial."""
     path = files.table_folder(new_work_folder(spark, "fact_table_by_trial"), "parquet", "fact_table")

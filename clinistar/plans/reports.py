@@ -85,3 +85,35 @@ def trial_lab_change(participants: DataFrame, trials: DataFrame, labs: DataFrame
         F.col("_before._day").alias("baseline_date"), F.col("_before._value").alias("baseline_value"),
         F.col("_after._day").alias("latest_date"), F.col("_after._value").alias("latest_value"),
     )
+
+
+_NUMBER = r"[0-9]+(?:[.][0-9]+)?"
+
+
+def lab_range_flags(labs: DataFrame) -> DataFrame:
+    """Every lab result with ``flag``: 'low', 'normal' or 'high' against its own reference range.
+
+    A range is ``a-b`` with both ends inside, or ``<b`` without b. A result ``<c`` stands for any
+    value from 0 to below c and gets a flag only if all of them would get the same. Anything else
+    that is not a plain number, or a range of another form, gives null. Spaces around a text don't count.
+    """
+
+    def part(text: str, pattern: str, group: int = 1) -> Column:
+        trimmed = F.trim(F.col(text))
+        return F.when(trimmed.rlike(rf"\A{pattern}\z"), F.regexp_extract(trimmed, rf"\A{pattern}\z", group).cast("double"))
+
+    span = f"({_NUMBER})-({_NUMBER})"
+    value, below = part("test_result", f"({_NUMBER})"), part("test_result", f"<({_NUMBER})")
+    low, high, limit = part("reference_range", span), part("reference_range", span, 2), part("reference_range", f"<({_NUMBER})")
+    found = labs.withColumns({"_value": value, "_below": below, "_low": low, "_high": high, "_limit": limit})
+    in_span = (
+        F.when((F.col("_value") < F.col("_low")) | (F.col("_below") <= F.col("_low")), "low")
+        .when(F.col("_value") > F.col("_high"), "high")
+        .when(F.col("_value").isNotNull() | ((F.col("_low") == 0) & (F.col("_below") <= F.col("_high"))), "normal")
+    )
+    under = F.when((F.col("_value") < F.col("_limit")) | (F.col("_below") <= F.col("_limit")), "normal").when(
+        (F.col("_value") >= F.col("_limit")) | (F.col("_limit") == 0), "high"
+    )
+    usable = F.col("_value").isNotNull() | (F.col("_below") > 0)
+    flag = F.when(usable & (F.col("_low") <= F.col("_high")), in_span).when(usable & F.col("_limit").isNotNull(), under)
+    return found.select(*labs.columns, flag.alias("flag"))

@@ -17,15 +17,14 @@ from clinistar.schemas import SOURCE_COLUMNS
 
 
 def current_files(deliveries: DataFrame) -> DataFrame:
-    """Per file_path, its latest delivery: file_path, table_name, delivery_seq, arrived_at, content."""
-    latest = deliveries.groupBy("file_path").agg(
-        F.max_by(
-            F.struct("delivery_seq", "table_name", "arrived_at", "content"), F.col("delivery_seq")
-        ).alias("_latest")
-    )
-    return latest.select(
-        "file_path", "_latest.table_name", "_latest.delivery_seq", "_latest.arrived_at", "_latest.content"
-    )
+    """Per file_path, its latest delivery: file_path, table_name, delivery_seq, arrived_at, content.
+
+    Only paths and numbers are grouped; file contents stay where they are read
+    unless the list of current deliveries is too long to broadcast.
+    """
+    latest = deliveries.groupBy("file_path").agg(F.max("delivery_seq").alias("delivery_seq"))
+    columns = ["file_path", "table_name", "delivery_seq", "arrived_at", "content"]
+    return deliveries.select(*columns).join(latest, ["file_path", "delivery_seq"], "left_semi").select(*columns)
 
 
 def delivery_manifest(deliveries: DataFrame) -> DataFrame:
@@ -55,34 +54,45 @@ def _declared_map() -> F.Column:
     return F.create_map(*pairs)
 
 
+def _with_problem(files: DataFrame) -> DataFrame:
+    """Add a file's header names and how they differ from its table's declared columns (null: not at all)."""
+    declared = F.element_at(_declared_map(), F.col("table_name"))
+    names = F.col("header_columns")
+    problem = (
+        F.when(declared.isNull(), F.lit(None))
+        .when(F.size(F.array_except(declared, names)) > 0, F.lit("missing"))
+        .when(F.size(F.array_except(names, declared)) > 0, F.lit("extra"))
+        .when(names != declared, F.lit("reordered"))
+    )
+    return files.withColumn("header_columns", header_columns("content")).withColumn("problem", problem)
+
+
 def header_check(deliveries: DataFrame) -> DataFrame:
     """Current files whose header is not exactly their table's declared column list.
 
     problem: 'missing' when a declared column is absent, else 'extra' when an
-    undeclared name appears, else 'reordered'. Matching files give no row;
-    the result is the list of files to keep out of position-bound loads.
+    undeclared name appears, else 'reordered'. Matching files give no row.
     """
-    files = current_files(deliveries).select(
-        "file_path", "table_name", header_columns("content").alias("header_columns")
-    )
-    declared = F.element_at(_declared_map(), F.col("table_name"))
-    checked = files.withColumn("_declared", declared).where(F.col("_declared").isNotNull())
-    problem = (
-        F.when(F.size(F.array_except("_declared", "header_columns")) > 0, F.lit("missing"))
-        .when(F.size(F.array_except("header_columns", "_declared")) > 0, F.lit("extra"))
-        .when(F.col("header_columns") != F.col("_declared"), F.lit("reordered"))
-    )
-    return checked.select("file_path", "table_name", "header_columns", problem.alias("problem")).where(
-        F.col("problem").isNotNull()
-    )
+    checked = _with_problem(current_files(deliveries)).where(F.col("problem").isNotNull())
+    return checked.select("file_path", "table_name", "header_columns", "problem")
 
 
 def position_bound_files(deliveries: DataFrame) -> DataFrame:
     """Current files safe to load by column position: their header is exactly the declared list.
 
-    Files reported by ``header_check`` are kept out (quarantined from
-    position-bound loads); ``read_csv_by_header`` reads them by name instead.
+    ``read_csv_by_header`` and ``records.file_records`` read the others by name.
     Columns: file_path, table_name, delivery_seq, arrived_at, content.
     """
-    differing = header_check(deliveries).select("file_path")
-    return current_files(deliveries).join(differing, "file_path", "left_anti")
+    return _with_problem(current_files(deliveries)).where(F.col("problem").isNull()).drop("header_columns", "problem")
+
+
+def separate_by_header(deliveries: DataFrame, folder: str) -> DataFrame:
+    """Write the current files in two sets, and return the report on those set aside.
+
+    ``<folder>/by_position`` holds the files that loads by column position may read,
+    ``<folder>/by_name`` the others, each with its header names and problem.
+    """
+    spark = deliveries.sparkSession
+    position_bound_files(deliveries).write.parquet(f"{folder}/by_position")
+    _with_problem(current_files(deliveries)).where(F.col("problem").isNotNull()).write.parquet(f"{folder}/by_name")
+    return spark.read.parquet(f"{folder}/by_name").select("file_path", "table_name", "header_columns", "problem")
