@@ -20,6 +20,7 @@ from clinistar.streaming import fact_upkeep as upkeep
 from clinistar.streaming import lasting_keys as key_register
 from clinistar.streaming import patient_history as patient_versions
 from clinistar.streaming import profile_history as profiles
+from clinistar.streaming.refresh import star_row_counts
 
 # Catalog database the published star is registered in.
 WAREHOUSE_DATABASE = "hospital_warehouse"
@@ -246,6 +247,12 @@ def validated_raw_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return raw_load.load_raw_zone(read_table(spark, source_dir, "landed_files"), new_work_folder(spark, "validated_raw_load"))
 
 
+def raw_zone_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The star built from the current raw zone's CSV files: rows per star table."""
+    folder = new_work_folder(spark, "raw_zone_star")
+    return star_row_counts(raw_load.current_tables(read_table(spark, source_dir, "landed_files"), folder))
+
+
 # Tables that follow the raw deliveries. Later runs over the same folder take new deliveries only.
 
 

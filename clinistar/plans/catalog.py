@@ -47,8 +47,12 @@ def register_table(
 
     Without ``schema`` the columns are discovered from the files: Parquet
     footers (merged across files), the CSV header (all text), or JSON fields.
+    An entry of the same format and columns is switched to ``path`` in one step, so
+    it can be read at any time; only another kind of table is dropped and made anew.
     """
     full = qualified(name, database)
+    if switch_table(spark, f"{database}.{name}" if database else name, path, fmt, schema):
+        return f"{database}.{name}" if database else name
     spark.sql(f"DROP TABLE IF EXISTS {full}")
     options: dict[str, str] = {}
     if fmt == "csv":
@@ -60,6 +64,19 @@ def register_table(
     return target
 
 
+def switch_table(spark: SparkSession, name: str, path: str, fmt: str, schema: T.StructType | None) -> bool:
+    """Point an existing external table at ``path``; False if there is none of this format and columns."""
+    if schema is None or not spark.catalog.tableExists(name):
+        return False
+    about = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    columns = [(f.name, f.dataType) for f in spark.table(name).schema]
+    if about.get("Provider", "").lower() != fmt or about.get("Type") != "EXTERNAL" or columns != [(f.name, f.dataType) for f in schema]:
+        return False
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(name)
+    return True
+
+
 def catalog_name(table: str, fmt: str) -> str:
     """Catalog entry of a published table: ``<table>`` for CSV, ``<table>_<format>`` otherwise."""
     return table if fmt == "csv" else f"{table}_{fmt}"

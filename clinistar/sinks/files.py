@@ -7,9 +7,10 @@ part files in parallel; nothing passes through the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +33,38 @@ CSV_WRITE_OPTIONS: dict[str, str] = {
 DEFAULT_COMPRESSION: dict[str, str] = {"csv": "gzip", "parquet": "gzip", "json": "none"}
 
 
+def csv_line(df: DataFrame) -> Column:
+    """A row as one CSV record.
+
+    A text is quoted if it is empty, holds a comma, quote or line break, or starts or ends
+    with a blank; quotes inside are doubled. Null is an unquoted empty field.
+    """
+
+    def field(name: str) -> Column:
+        text = F.col(f"`{name}`").cast("string")
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(r'[,"\r\n]|\A\s|\s\z|\A\z'), quoted).otherwise(F.coalesce(text, F.lit("")))
+
+    return F.array_join(F.array(*map(field, df.columns)), ",")
+
+
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", compression: str = "gzip") -> None:
+    """Write CSV files that all start with the header line.
+
+    Spark's own CSV writer leaves blanks at the ends of a value unquoted, and other
+    readers trim them. Every task writes one file, so it puts the header before its first record.
+    """
+    header = ",".join(df.columns)
+
+    def with_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_arrays([pa.array([header])], ["value"])
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(batch.columns, ["value"])
+
+    lines = df.select(csv_line(df).alias("value")).mapInArrow(with_header, "value string")
+    lines.write.mode(mode).option("compression", compression).option("maxRecordsPerFile", 0).text(path)
+
+
 def table_folder(root: str, fmt: str, table: str) -> str:
     """``<root>/<format>/<table>``: where a published table's files live."""
     return f"{root.rstrip('/')}/{fmt}/{table}"
@@ -48,6 +81,8 @@ def write_table(
     """Write ``df`` to ``path`` in ``fmt`` ('csv', 'parquet' or 'json')."""
     if fmt not in FORMATS:
         raise ValueError(f"unsupported format {fmt!r}")
+    if fmt == "csv" and not partition_by:
+        return write_csv(df, path, mode, compression or DEFAULT_COMPRESSION[fmt])
     writer = df.write.mode(mode).option("compression", compression or DEFAULT_COMPRESSION[fmt])
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -19,8 +19,10 @@ name of its own file, never by position.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -126,34 +128,39 @@ def read_positional(
 def bind_by_header(records: DataFrame, columns: Sequence[str], width: int) -> DataFrame:
     """Bind positional cells to ``columns`` by each file's own header line.
 
-    ``records`` comes from ``read_positional``. A file's first record is its
-    header (one task reads a multi-line file in order). Header lines are
-    dropped by comparing a record's cells with the header of its file, so the
-    result does not depend on how files are dealt to tasks. A declared column
-    missing from a file's header reads as null; undeclared header names are
-    ignored; header-only files add nothing.
+    ``records`` comes from ``read_positional``. One task reads a multi-line file from its
+    start, so a file's header passes by just before its records: files are parsed once
+    and nothing is shuffled. A declared column missing from a file's header reads
+    as null; undeclared header names are ignored; header-only files add nothing.
 
     The job fails, and names the file, when a file has ``width`` columns or
     more, or a record has more cells than its header.
     """
-    cells = F.array(*[F.col(f"_c{i}") for i in range(width)])
-    headers = records.withColumn("_seq", F.monotonically_increasing_id()).groupBy("_file").agg(
-        F.min_by(cells, F.col("_seq")).alias("_names")
-    )
-    filled = lambda values: F.array_max(F.transform(values, lambda v, i: F.when(v.isNotNull(), i + 1).otherwise(0)))
-    headers = headers.withColumn("_named", filled(F.col("_names")))
-    surplus = F.exists(F.slice(cells, F.col("_named") + 1, width), lambda v: v.isNotNull())
-    problem = F.when(F.col("_named") >= width, F.lit("more columns than are read")).when(
-        surplus, F.lit("a record with more cells than its header")
-    )
-    checked = F.when(problem.isNotNull(), F.raise_error(F.concat(F.col("_file"), F.lit(" has "), problem)).cast("boolean"))
-    joined = records.join(headers, "_file").where(F.coalesce(checked, F.lit(True)) & ~cells.eqNullSafe(F.col("_names")))
-    values = []
-    for name in columns:
-        position = F.array_position(F.col("_names"), F.lit(name)).cast("int")
-        value = F.when(position > 0, F.try_element_at(cells, position))
-        values.append(restore_empty(value).alias(name))
-    return joined.select(*values)
+    names = list(columns)
+
+    def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, header = None, []
+        for batch in batches:
+            # Where the next file begins in this batch.
+            files = pc.run_end_encode(batch.column(width))
+            start = 0
+            for file, stop in zip(files.values.to_pylist(), files.run_ends.to_pylist()):
+                rows = batch.slice(start, stop - start)
+                start = stop
+                if file != current:
+                    current, header = file, [c[0].as_py() for c in rows.columns[:width]]
+                    while header and header[-1] is None:
+                        header.pop()
+                    if len(header) >= width:
+                        raise ValueError(f"{file} has more columns than are read")
+                    rows = rows.slice(1)
+                if any(c.null_count < len(c) for c in rows.columns[len(header) : width]):
+                    raise ValueError(f"{file} has a record with more cells than its header")
+                nothing = pa.nulls(len(rows), pa.string())
+                yield pa.RecordBatch.from_arrays([rows.column(header.index(n)) if n in header else nothing for n in names], names)
+
+    cells = records.select(*[f"_c{i}" for i in range(width)], "_file")
+    return cells.mapInArrow(bind, text_schema(names)).select(*[restore_empty(c).alias(c) for c in names])
 
 
 def read_csv_by_header(

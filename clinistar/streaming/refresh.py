@@ -9,13 +9,14 @@ incremental, so a run with no new files rebuilds the same star.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinistar.plans import star
-from clinistar.plans.warehouse import build_star
+from clinistar.plans.warehouse import build_star, publish_star, published_counts, register_star
 from clinistar.schemas import LANDED_NAMES, SOURCE_COLUMNS, SOURCE_TABLES
 from clinistar.session import run_concurrently
 from clinistar.sinks.files import table_folder, write_table
@@ -83,3 +84,15 @@ def refresh_star(spark: SparkSession, root: str, out_root: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def refresh_catalog(spark: SparkSession, root: str, out_root: str, database: str, location: str | None = None) -> DataFrame:
+    """Rebuild the star over all ingested rows, publish it in every format and switch the catalog to it.
+
+    Every refresh writes to a folder of its own, so the catalog's entries read complete
+    tables at any time: the old ones until the new ones are written. Earlier folders stay for
+    readers that have begun. Returns the rows read back per table and format.
+    """
+    folders = publish_star(build_star(ingested_tables(spark, root)), f"{out_root.rstrip('/')}/{uuid.uuid4().hex}")
+    register_star(spark, database, folders, location)
+    return published_counts(spark, folders)

@@ -130,9 +130,10 @@ def test_sinks_round_trip(spark, fmt):
     assert collections.Counter(tuple(r) for r in back.collect()) == collections.Counter(ODD_VALUES * 2)
     data_files = [f for f in os.listdir(path) if f.startswith("part-")]
     if fmt == "csv":
-        assert data_files and all(f.endswith(".csv.gz") for f in data_files)
-        with gzip.open(os.path.join(path, data_files[0]), "rt") as handle:
-            assert handle.readline().startswith("id,t")
+        texts = [gzip.open(os.path.join(path, f), "rt", encoding="utf-8", newline="").read() for f in data_files]
+        assert texts and all(f.endswith(".gz") for f in data_files) and all(t.startswith("id,t\n") for t in texts)
+        written = collections.Counter(r for t in texts for r in t.removeprefix("id,t\n").replace("\r\n", "<CRLF>").split("\n"))
+        assert written['007," pad "'] == written['3,'] == written['4,""'] == written['8,"a,b<CRLF>c"'] == written["6,NA"] == 2
     if fmt == "parquet":
         assert all(".gz." in f for f in data_files)
     if fmt == "json":
@@ -274,3 +275,32 @@ def test_fact_copy_by_trial_reads_one_partition(spark):
         found = warehouse.fact_of_trial(spark, name, trial)
         assert sorted(map(tuple, found.collect())) == [r for r in rows if r[1] == trial]
         assert len(found.inputFiles()) <= 1
+
+
+@pytest.mark.parametrize("fmt", ["csv", "parquet", "json"])
+def test_a_catalog_entry_is_switched_while_it_is_read(spark, fmt):
+    import threading
+
+    name, root = f"switched_{fmt}", _scratch()
+    tables = [spark.createDataFrame([(str(i), "x")] * 3, "id string, t string") for i in range(4)]
+    for i, df in enumerate(tables):
+        files.write_table(df, f"{root}/{i}", fmt)
+    catalog.register_table(spark, name, f"{root}/0", fmt, schema=tables[0].schema)
+    seen, done = [], threading.Event()
+
+    def read() -> None:
+        while not done.is_set():
+            seen.append({r.id for r in spark.table(name).collect()})
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    for i in range(1, 4):
+        catalog.register_table(spark, name, f"{root}/{i}", fmt, schema=tables[0].schema)
+        assert [r.id for r in spark.table(name).collect()] == [str(i)] * 3
+    done.set()
+    reader.join()
+    assert seen and all(len(ids) == 1 for ids in seen)
+    wider = spark.createDataFrame([("1", "x", "y")], "id string, t string, u string")
+    files.write_table(wider, f"{root}/wider", fmt)
+    catalog.register_table(spark, name, f"{root}/wider", fmt, schema=wider.schema)
+    assert [tuple(r) for r in spark.table(name).collect()] == [("1", "x", "y")]
