@@ -4,10 +4,11 @@ Everything here works on a whole batch at once with numpy, straight on the
 UTF-8 bytes that Arrow holds, so no Python string is made per word. A word is
 a run of bytes other than blank, tab and the four line-break characters.
 
-Fingerprints are polynomials modulo 2**64: the running sum over a batch gives
-the value of any stretch by one subtraction, and a final mixing step spreads
-it over all 64 bits. Two different words of a corpus share a fingerprint with
-probability 2**-64 per pair.
+A fingerprint mixes two polynomials over the bytes, one modulo 2**64 and one modulo a
+prime: the running sum over a batch gives the value of any stretch by one
+subtraction. The first alone would give some regular texts equal values, whatever its
+base (long words of two letters in the Thue-Morse order); the second tells them apart.
+Other pairs of different words share a fingerprint with probability 2**-64.
 """
 
 from __future__ import annotations
@@ -39,26 +40,46 @@ _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BYTE_BASE))
 _LOWER_VALUES = _BYTE_VALUES.copy()
 _LOWER_VALUES[65:91] = _BYTE_VALUES[97:123]
 
-_powers: dict[int, np.ndarray] = {}
+# 2**31 - 1: products of two residues fit 64 bits, and so does a sum of 2**32 residues.
+_PRIME = 2147483647
+
+_powers: dict[tuple[int, int], np.ndarray] = {}
 
 
 def _power_table(base: int, size: int) -> np.ndarray:
     """base**0, base**1, ... modulo 2**64; kept for later batches."""
-    table = _powers.get(base)
+    table = _powers.get((base, 0))
     if table is None or len(table) < size:
         length = max(size, _SLICE_BYTES + 1)
         steps = np.full(length, base, np.uint64)
         steps[0] = 1
-        table = _powers[base] = np.cumprod(steps, dtype=np.uint64)
+        table = _powers[base, 0] = np.cumprod(steps, dtype=np.uint64)
+    return table[:size]
+
+
+def _prime_table(base: int, size: int) -> np.ndarray:
+    """The powers of base modulo the prime; kept for later batches."""
+    table = _powers.get((base, _PRIME))
+    if table is None or len(table) < size:
+        length = max(size, _SLICE_BYTES + 1)
+        table = np.ones(1, np.uint64)
+        while len(table) < length:
+            table = np.concatenate([table, table * np.uint64(pow(base, len(table), _PRIME)) % np.uint64(_PRIME)])
+        _powers[base, _PRIME] = table
     return table[:size]
 
 
 def _stretches(values: np.ndarray, base: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """The polynomial of values[start:end] for each pair of bounds."""
+    """The mixed polynomials of values[start:end] for each pair of bounds."""
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _power_table(base, len(values)), out=total[1:])
     inverse = _power_table(pow(base, -1, 2**64), len(values) + 1)
-    return mix((total[end] - total[start]) * inverse[start])
+    whole = (total[end] - total[start]) * inverse[start]
+
+    prime = np.uint64(_PRIME)
+    np.cumsum((values >> np.uint64(33)) * _prime_table(base % _PRIME, len(values)) % prime, out=total[1:])
+    inverse = _prime_table(pow(base, -1, _PRIME), len(values) + 1)
+    return mix(whole ^ mix((total[end] - total[start]) % prime * inverse[start] % prime))
 
 
 def byte_stretches(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
