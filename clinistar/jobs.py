@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinistar.operators import keys, mapping, profile, quality
-from clinistar.plans import catalog, raw_load, reports, star, stays, warehouse
-from clinistar.session import new_work_folder
+from clinistar.operators import key_search, keys, mapping, profile, quality
+from clinistar.plans import catalog, keyed_star as keyed, patient_store, raw_load, reports, star, stays, warehouse
+from clinistar.schemas import SOURCE_COLUMNS
+from clinistar.session import new_work_folder, run_concurrently
 from clinistar.sinks import files, landing
 from clinistar.sources import raw_zone
 from clinistar.sources.tables import read_sources, read_table
@@ -226,6 +227,16 @@ def approx_table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.approx_table_profile(_tables(spark, source_dir))
 
 
+def key_discovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per source table: every smallest set of columns that identifies its rows."""
+    found = run_concurrently({t: (lambda d=df: key_search.minimal_keys(d)) for t, df in _tables(spark, source_dir).items()})
+    rows = [
+        (table, ",".join(c for c in SOURCE_COLUMNS[table] if c in key), key == {SOURCE_COLUMNS[table][0]})
+        for table, keys_found in found.items() for key in keys_found
+    ]
+    return spark.createDataFrame(rows, "table_name string, key_columns string, declared boolean")
+
+
 # Raw zone inventory
 
 
@@ -421,6 +432,20 @@ def lab_range_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.lab_range_flags(read_table(spark, source_dir, "lab_results"))
 
 
+def keyed_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows with the attributes of the dimension rows that their generated keys point to."""
+    folders = keyed.publish_keyed_star(_tables(spark, source_dir), new_work_folder(spark, "keyed_star"))
+    return keyed.facts_with_attributes(spark, folders).drop("trial_description")
+
+
+def patient_file(spark: SparkSession, source_dir: str, patient_id: str | None = None) -> DataFrame:
+    """Everything held on one patient (by default the one with the most rows), from tables stored by patient."""
+    tables = _tables(spark, source_dir)
+    names = patient_store.store_by_patient(tables, new_work_folder(spark, "patient_file"), "by_patient")
+    wanted = patient_store.busiest_patient(spark, names) if patient_id is None else patient_id
+    return patient_store.patient_file(spark, names, tables["clinical_trials"], wanted)
+
+
 def fact_table_by_trial(spark: SparkSession, source_dir: str, trial: str | None = None) -> DataFrame:
     """All fact rows of one trial (by default the largest), from a copy partitioned by trial."""
     path = files.table_folder(new_work_folder(spark, "fact_table_by_trial"), "parquet", "fact_table")
