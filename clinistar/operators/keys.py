@@ -20,6 +20,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Enough for buckets of some ten million rows at a hundred billion distinct rows.
+DEFAULT_BUCKETS = 8192
+
 
 def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Exact distinct rows over ``columns`` (all columns by default).
@@ -48,19 +51,18 @@ def with_surrogate_key(
 
     Within a bucket rows are ordered by ``order_by`` and then by every column
     (ascending, nulls last), which is a total order on distinct rows, so the
-    numbering is repeatable. ``buckets`` bounds the parallelism of the
-    numbering and the size of the broadcast offset table; it defaults to the
-    session's shuffle partitions.
+    numbering is repeatable. ``buckets`` is the number of rows of the broadcast
+    offset table. A task numbers as many buckets as Spark gives it, so the default
+    suits small tables as well as very large ones.
     """
     if key in df.columns:
         raise ValueError(f"generated key {key!r} collides with an existing column")
     columns = df.columns
-    n_buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(n_buckets))
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets or DEFAULT_BUCKETS))
     tagged = df.withColumn("_bucket", bucket)
 
     sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    # One row per bucket: a single-partition running total over n_buckets rows.
+    # One row per bucket: a single-partition running total over the buckets.
     offsets = sizes.select(
         "_bucket",
         (F.sum("_size").over(Window.orderBy("_bucket")) - F.col("_size")).alias("_offset"),

@@ -28,22 +28,24 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame:
 def duplicate_keys(tables: Tables, keys: Mapping[str, str] = PRIMARY_KEYS) -> DataFrame:
     """Declared key values held by more than one row, and whether those rows are exact copies.
 
-    Columns: table_name, key_value, copies, identical. Null keys are left out.
+    Columns: table_name, key_value, copies, identical. Null keys are left out. Rows are
+    compared by a digest of their other columns, so long texts are not shuffled.
     """
     out = []
     for table, key in keys.items():
         df = tables[table]
         others = [c for c in df.columns if c != key]
-        variants = df.where(F.col(key).isNotNull()).groupBy(key, *others).agg(F.count(F.lit(1)).alias("_n"))
-        per_key = variants.groupBy(key).agg(
-            F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_variants")
+        # JSON leaves nulls out and quotes all else, so equal texts mean equal rows.
+        rest = F.sha2(F.to_json(F.struct(*others)), 256)
+        per_key = df.where(F.col(key).isNotNull()).select(key, rest.alias("_rest")).groupBy(key).agg(
+            F.count(F.lit(1)).alias("copies"), (F.min("_rest") == F.max("_rest")).alias("_same")
         )
         out.append(
             per_key.where(F.col("copies") > 1).select(
                 F.lit(table).alias("table_name"),
                 F.col(key).cast("string").alias("key_value"),
                 F.col("copies").cast("bigint"),
-                (F.col("_variants") == 1).alias("identical"),
+                F.col("_same").alias("identical"),
             )
         )
     return _union(out)

@@ -280,8 +280,7 @@ def fact_with_patient(
 ) -> DataFrame:
     """Fact rows joined to patient_dim on patient_id, with the seven patient columns."""
     sides = fact_sides(tables)
-    attrs = weigh(tables["patients_data"], PATIENT_DIM_COLUMNS, "_w_attrs")
-    sides.insert(2, (attrs, "_w_attrs"))
+    sides.insert(2, (patient_dim(tables["patients_data"]), None))
     names = FACT_SIDE_TABLES[:2] + ["patients_data"] + FACT_SIDE_TABLES[2:]
     combos = balanced_key_join(
         [s for s, _ in sides], "patient_id", [w for _, w in sides],
@@ -390,12 +389,10 @@ def star_link_audit(tables: Tables) -> DataFrame:
 _RENAMES = {"imaging_results": "imaging_result_id", "lab_results": "lab_result_id"}
 
 
-def _wide_side(tables: Tables, table: str, weight: str, drop: tuple[str, ...] = ()) -> DataFrame:
+def _wide_side(tables: Tables, table: str) -> DataFrame:
+    """A source table with the name that its result_id has in the chain."""
     df = tables[table]
-    if table in _RENAMES:
-        df = df.withColumnRenamed("result_id", _RENAMES[table])
-    columns = [c for c in df.columns if c not in drop]
-    return weigh(df, columns, weight)
+    return df.withColumnRenamed("result_id", _RENAMES[table]) if table in _RENAMES else df
 
 
 def _chain_columns(steps: int) -> list[str]:
@@ -429,27 +426,19 @@ def join_chain(
     """
     if not 1 <= steps <= 5:
         raise ValueError("steps must be between 1 and 5")
+    if steps == 1:
+        # A patient has few registration rows, so nothing multiplies.
+        return tables["medical_records"].join(tables["patients_data"], "patient_id").select(*_chain_columns(1))
     order = ["medical_records", "patients_data", "imaging_results", "lab_results"][: min(steps, 3) + 1]
-    sides = [(_wide_side(tables, t, f"_w{i}"), f"_w{i}") for i, t in enumerate(order)]
-    counted: list[str | DataFrame] = list(order) + (["trial_participants"] if steps == 4 else [])
+    sides = [_wide_side(tables, t) for t in order]
     if steps == 4:
-        sides.append((_wide_side(tables, "trial_participants", "_w4"), "_w4"))
+        sides.append(tables["trial_participants"])
     if steps == 5:
-        enrolments = weigh(tables["trial_participants"], SOURCE_COLUMNS["trial_participants"], "_w_enrol")
-        trials = weigh(tables["clinical_trials"], SOURCE_COLUMNS["clinical_trials"], "_w_trial")
-        linked = enrolments.where(F.col("trial_id").isNotNull()).join(trials, "trial_id")
-        linked = linked.select(
-            *[c for c in linked.columns if c not in ("_w_enrol", "_w_trial")],
-            (F.col("_w_enrol") * F.col("_w_trial")).alias("_w4"),
-        )
-        sides.append((linked, "_w4"))
-        counted.append("trial_participants")
-    combos = balanced_key_join(
-        [s for s, _ in sides], "patient_id", [w for _, w in sides],
-        key_weights=patient_keys(tables, counted),
-        rows_per_task=rows_per_task,
-    )
-    rows = expand_weighted(combos)
+        enrolments = tables["trial_participants"].where(F.col("trial_id").isNotNull())
+        sides.append(enrolments.join(tables["clinical_trials"], "trial_id"))
+    counted: list[str | DataFrame] = order + (["trial_participants"] if steps > 3 else [])
+    # Rows this wide are joined as they are; grouping their free text would cost more than repeated rows do.
+    rows = balanced_key_join(sides, "patient_id", key_weights=patient_keys(tables, counted), rows_per_task=rows_per_task)
     columns = _chain_columns(steps)
     if steps == 5:
         trial_cols = SOURCE_COLUMNS["clinical_trials"]

@@ -152,14 +152,14 @@ def write_partitioned(
 
     Values differing in case or blanks get separate folders. Reading back
     with the written schema keeps the partition column as text exactly as
-    written (no type inference from folder names). Each task writes its own
-    files for the values it holds, so a value holding a third of all rows is
-    still written by many tasks; ``max_records_per_file`` bounds file size.
+    written (no type inference from folder names). Rows are gathered by value
+    before the write, so a value has few files, and one that holds a third of all
+    rows is split over several tasks; ``max_records_per_file`` bounds file size.
     """
     if column not in df.columns:
         raise ValueError(f"unknown partition column {column!r}")
     writer = (
-        df.write.mode("overwrite")
+        df.hint("rebalance", column).write.mode("overwrite")
         .option("compression", DEFAULT_COMPRESSION[fmt])
         .option("maxRecordsPerFile", str(max_records_per_file))
         .partitionBy(column)
