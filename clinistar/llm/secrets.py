@@ -6,7 +6,8 @@ tells credentials from other strings by the candidate's length, how often it
 changes between kinds of characters, how much of it is dictionary words, whether
 it looks like a path or address, and the words beside it. The fitted trees are
 turned into a column expression, so a scan reads each text once and moves no
-rows between machines.
+rows between machines. Strings in the fixed forms of public services, and whole private
+key blocks, are secrets whatever the forest says.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ MASK = "[SECRET]"
 # Names that stand beside credentials.
 KEY_NAMES = "pass|passwd|password|pwd|secret|token|api[_-]?key|apikey|access[_-]?key|auth|bearer|credential|private"
 # Fixed beginnings of credentials that public services issue.
-KNOWN_FORMS = "^(AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35})$"
+KNOWN_FORMS = "^(AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35})[.,;:!?]*$"
+# A private key in its usual block of lines.
+KEY_BLOCK = "(?s)-----BEGIN [A-Z ]*PRIVATE KEY-----.*?-----END [A-Z ]*PRIVATE KEY-----"
 FEATURES = ("length", "changes", "digits", "capitals", "distinct", "dictionary", "path", "address", "key_name", "assigned", "given", "known_words")
 _NAME = f"(?:{KEY_NAMES})(?:[_-]?(?:key|value))?[0-9]*[\"'\\]\\\\]*"
 # A credential's name with = or :, or an address up to its password.
@@ -148,7 +151,8 @@ class SecretScanner:
         """Append ``_found`` with a ``score`` for each candidate: the share of trees that call it a secret."""
         fields = ("word", "value", "before", "after")
         keep = lambda c: [c[f].alias(f) for f in fields]
-        votes = lambda c: sum((_expression(t.split("\n")[1:], c.features) for t in self.trees), F.lit(0.0)) / max(1, len(self.trees))
+        share = lambda c: sum((_expression(t.split("\n")[1:], c.features) for t in self.trees), F.lit(0.0)) / max(1, len(self.trees))
+        votes = lambda c: F.when(c.value.rlike(KNOWN_FORMS), 1.0).otherwise(share(c))
         rows = _candidates(docs, text_col)
         rows = rows.withColumn("_found", F.transform("_found", lambda c: F.struct(*keep(c), _features(c, self.dictionary).alias("features"))))
         return rows.withColumn("_found", F.transform("_found", lambda c: F.struct(*keep(c), votes(c).alias("score"))))
@@ -159,21 +163,28 @@ class SecretScanner:
         return _one_per_row(rows, id_col).withColumn("is_secret", F.col("score") >= 0.5)
 
     def redact(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """The same rows and columns with every secret in the text replaced by a mask; null texts stay null."""
+        """The same rows and columns with every secret in the text replaced by a mask; null texts stay null.
+
+        Private key blocks are masked whole, and so is a quoted value with blanks that begins with a secret.
+        """
         secrets = F.transform(F.filter("_found", lambda c: c.score >= 0.5), lambda c: F.struct(F.length(c.value).alias("size"), c.value.alias("value")))
         # Longest first, so that no secret is cut by a shorter one; short ones only where they stand alone.
         secrets = F.sort_array(F.array_distinct(secrets), asc=False)
         alone = lambda value: F.concat(F.lit("(?<![A-Za-z0-9])\\Q"), F.replace(value, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E(?![A-Za-z0-9])"))
         mask = lambda text, c: F.when(c.size >= LEAST_LENGTH, F.replace(text, c.value, F.lit(MASK))).otherwise(F.regexp_replace(text, alone(c.value), F.lit(MASK)))
-        clean = F.aggregate(secrets, F.col(text_col), mask)
-        return self._scored(docs, text_col).withColumn(text_col, clean).select(*docs.columns)
+        # The other columns travel in one, so that none of them can clash with the scanner's own.
+        rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), F.regexp_replace(text_col, KEY_BLOCK, MASK).alias("_text"))
+        clean = F.aggregate(secrets, F.col("_text"), mask)
+        quoted = "([=:]>?[ \\t]*)([\"'])" + re.escape(MASK) + "[ \\t][^\"'\\r\\n]*\\2"
+        clean = F.when(clean.contains(MASK), F.regexp_replace(clean, quoted, f"$1$2{MASK}$2")).otherwise(clean)
+        columns = [clean.alias(c) if c == text_col else F.col("_row")[c].alias(c) for c in docs.columns]
+        return self._scored(rows, "_text").select(*columns)
 
 
 def fit_scanner(
     docs: DataFrame,
     labelled: DataFrame | None = None,
     text_col: str = "text",
-    max_docs: int = 20_000,
     max_findings: int = 20_000,
     dictionary_size: int = 400,
     trees: int = 15,
@@ -186,14 +197,10 @@ def fit_scanner(
     ``max_findings`` different findings of each label, chosen by a hash; those of
     the rarer label are repeated until both weigh about the same, so a few
     credentials in a large corpus are enough. The dictionary is the most frequent
-    words of about ``max_docs`` texts. Without findings of both labels nothing is
+    words of all texts. Without findings of both labels nothing is
     called a secret.
     """
-    share = min(1.0, max_docs / max(1, docs.count()))
-    chosen = F.pmod(F.xxhash64(F.col(text_col), F.lit(9)), F.lit(1 << 30)) < int(share * (1 << 30))
-    sample = docs.where(chosen).select(F.col(text_col).alias("_text"))
-    few = F.pmod(F.xxhash64("_text", F.lit(10)), F.lit(8)) == 0
-    words = sample.where(few).select(F.explode(F.split(F.lower("_text"), "[^\\p{L}]+")).alias("w")).where(F.length("w") >= 3)
+    words = docs.select(F.explode(F.split(F.lower(text_col), "[^\\p{L}]+")).alias("w")).where(F.length("w") >= 3)
     common = words.groupBy("w").count().orderBy(F.desc("count"), "w").limit(dictionary_size).collect()
     dictionary = [r.w for r in common]
     if labelled is None:

@@ -264,7 +264,7 @@ def test_a_rare_secret_is_learned_from_the_whole_corpus(spark):
     rows = [(i, f"order {value(i)} of page{i}.example.com was sent") for i in range(4000)]
     rows += [(4000 + i, f'set password = "{value(-1 - i)}" here') for i in range(3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = secrets.fit_scanner(docs, max_docs=20).findings(docs).where("is_secret")
+    found = secrets.fit_scanner(docs).findings(docs).where("is_secret")
     assert {r.doc_id for r in found.collect()} == {4000, 4001, 4002}
 
 
