@@ -22,6 +22,7 @@ import os
 import struct
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,8 @@ BLOCK_TOKENS = 4096
 PACKED_SHARE = 0.98  # of a block's differences fit the packed width
 FILE_TOKENS = 4_000_000  # a file closes after the texts that reach this
 TASK_BYTES = 64 << 20  # text per writing task
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 4 << 20
+_KEPT_WORDS = 300_000
 _GATHERED_WORDS = 1 << 17
 
 WORD_MARK = "~"  # between words that are encoded in one string
@@ -155,19 +157,45 @@ def _encode_words(tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(numbers), np.concatenate(sizes)
 
 
-def encode_texts(tokenizer, texts: pa.Array, end_id: int | None, apart: bool) -> tuple[np.ndarray, np.ndarray]:
+class WordCodes:
+    """Token numbers of distinct words. The first words are kept up to a fixed number: they include the common ones."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.words = tokenizer, None
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Token numbers in a row, and where each word's numbers begin and how many there are."""
+        if self.words is None:
+            self.words = words
+            self.numbers, self.size = _encode_words(self.tokenizer, words)
+            self.begin = np.cumsum(self.size) - self.size
+            return self.numbers, self.begin, self.size
+        place = pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy()
+        new = np.flatnonzero(place < 0)
+        numbers, new_size = _encode_words(self.tokenizer, words.take(pa.array(new)))
+        begin, size = self.begin[place], self.size[place]
+        new_begin = np.cumsum(new_size) - new_size + len(self.numbers)
+        begin[new], size[new] = new_begin, new_size
+        numbers = np.concatenate([self.numbers, numbers])
+        if len(self.words) < _KEPT_WORDS:
+            self.words = pa.concat_arrays([self.words, words.take(pa.array(new))])
+            self.numbers, self.begin, self.size = numbers, np.append(self.begin, new_begin), np.append(self.size, new_size)
+        return numbers, begin, size
+
+
+def encode_texts(tokenizer, texts: pa.Array, end_id: int | None, codes_of: WordCodes | None) -> tuple[np.ndarray, np.ndarray]:
     """Token numbers of all texts in a row, and how many each text has, the end included.
 
-    With ``apart`` every distinct word is encoded once.
+    With ``codes_of`` every distinct word is encoded once, without it whole texts are.
     """
     texts = texts.fill_null("") if texts.null_count else texts
-    if apart:
+    if codes_of:
         words = pc.ascii_split_whitespace(texts)
         offsets = np.asarray(words.offsets) - words.offsets[0].as_py()
         distinct = words.flatten().dictionary_encode()
         codes = np.asarray(distinct.indices)
-        numbers, size = _encode_words(tokenizer, distinct.dictionary)
-        begin, before = np.cumsum(size) - size, np.append(0, np.cumsum(size[codes]))
+        numbers, begin, size = codes_of.encode(distinct.dictionary)
+        before = np.append(0, np.cumsum(size[codes]))
         tokens = np.empty(before[-1], np.uint32)
         for at in range(0, len(codes), _GATHERED_WORDS):
             some = codes[at : at + _GATHERED_WORDS]
@@ -189,12 +217,18 @@ def encode_texts(tokenizer, texts: pa.Array, end_id: int | None, apart: bool) ->
     return out, lengths + 1
 
 
+@lru_cache(maxsize=1)
+def _load_tokenizer(tokenizer_json: str):
+    """The tokenizer, kept for the next task of the same worker."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(tokenizer_json)
+
+
 def _file_writer(tokenizer_json: str, end_id: int | None, file_tokens: int) -> Callable:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        apart = _drops_blanks(tokenizer)
+        tokenizer = _load_tokenizer(tokenizer_json)
+        codes_of = WordCodes(tokenizer) if _drops_blanks(tokenizer) else None
         task, number = TaskContext.get().partitionId(), 0
         ids: list = []
         lengths: list[np.ndarray] = []
@@ -207,7 +241,7 @@ def _file_writer(tokenizer_json: str, end_id: int | None, file_tokens: int) -> C
 
         for batch in batches:
             for at, texts in text_slices(batch.column(1), _SLICE_BYTES):
-                numbers, size = encode_texts(tokenizer, texts, end_id, apart)
+                numbers, size = encode_texts(tokenizer, texts, end_id, codes_of)
                 ids += batch.column(0).slice(at, len(texts)).to_pylist()
                 lengths.append(size)
                 tokens.append(numbers)
