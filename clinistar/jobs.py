@@ -8,10 +8,13 @@ files write them under a fresh folder inside the session's shared folder (see
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clinistar.operators import key_search, keys, mapping, profile, quality
-from clinistar.plans import catalog, keyed_star as keyed, patient_store, raw_load, reports, star, stays, warehouse
+from clinistar.plans import catalog, keyed_star as keyed, linkage, patient_store, raw_load, readmission_risk as risk, reports, research
+from clinistar.plans import star, stays, warehouse
 from clinistar.schemas import SOURCE_COLUMNS
 from clinistar.session import new_work_folder, run_concurrently
 from clinistar.sinks import files, landing
@@ -410,6 +413,23 @@ def readmission_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.readmission_rate(read_table(spark, source_dir, "medical_records"))
 
 
+def readmission_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every discharge since 2024 with its estimated risk of readmission within 30 days."""
+    path = new_work_folder(spark, "readmission_risk")
+    return risk.readmission_risk(read_table(spark, source_dir, "medical_records"), f"{path}/model")
+
+
+def patient_linkage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per patient number: the person it belongs to, and how many numbers that person has."""
+    return linkage.patient_linkage(read_table(spark, source_dir, "patients_data"))
+
+
+def research_extract(spark: SparkSession, source_dir: str, secret: str | None = None) -> DataFrame:
+    """Stays under pseudonyms for research. Without a secret, one is drawn, and pseudonyms hold for this run only."""
+    tables = [read_table(spark, source_dir, name) for name in ("patients_data", "medical_records")]
+    return research.research_extract(*tables, secret=secret or secrets.token_hex(32))
+
+
 def trial_lab_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per trial enrolment and lab test: the value before enrolment and the latest after it."""
     names = ("trial_participants", "clinical_trials", "lab_results")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinistar.functions.dates import parse_calendar_date, parse_iso_date
+from clinistar.functions.labels import plain_label
 
 # Accuracy of the approximate median (rank error about 1 / accuracy); the
 # sketch per group stays bounded however many admissions a diagnosis has.
@@ -36,11 +37,6 @@ def length_of_stay(records: DataFrame) -> DataFrame:
     )
 
 
-def _plain(col: str) -> Column:
-    """A label without its case variants and outer spaces."""
-    return F.lower(F.trim(col))
-
-
 def readmission_rate(records: DataFrame, days: int = 30) -> DataFrame:
     """Per diagnosis: discharges, and those followed by an admission of the patient within ``days`` days.
 
@@ -54,7 +50,7 @@ def readmission_rate(records: DataFrame, days: int = 30) -> DataFrame:
     stays = records.where("patient_id is not null").withColumns({"_in": admitted, "_out": discharged})
     dates = stays.where("_in is not null").groupBy("patient_id").agg(F.collect_set("_in").alias("_dates"))
     ended = stays.where(F.col("_out") >= F.col("_in")).distinct()
-    ended = ended.groupBy("patient_id", _plain("diagnosis").alias("diagnosis"), "_out").agg(F.count(F.lit(1)).alias("_n"))
+    ended = ended.groupBy("patient_id", plain_label("diagnosis").alias("diagnosis"), "_out").agg(F.count(F.lit(1)).alias("_n"))
     back = F.exists("_dates", lambda d: F.datediff(d, F.col("_out")).between(1, days))
     counts = ended.join(dates, "patient_id").groupBy("diagnosis").agg(
         F.sum("_n").alias("discharges"), F.sum(F.when(back, F.col("_n")).otherwise(0)).alias("readmitted")
@@ -72,7 +68,7 @@ def trial_lab_change(participants: DataFrame, trials: DataFrame, labs: DataFrame
     value = F.when(F.col("test_result").rlike(r"\A[0-9]+([.][0-9]+)?\z"), F.col("test_result").cast("double"))
     results = labs.withColumns({"_day": parse_calendar_date("test_date"), "_value": value})
     results = results.where("patient_id is not null and _day is not null and _value is not null").distinct()
-    daily = results.groupBy("patient_id", _plain("test_name").alias("test"), "_day").agg(F.avg("_value").alias("_value"))
+    daily = results.groupBy("patient_id", plain_label("test_name").alias("test"), "_day").agg(F.avg("_value").alias("_value"))
     series = daily.groupBy("patient_id", "test").agg(F.collect_list(F.struct("_day", "_value")).alias("_series"))
     enrolments = participants.join(trials.select("trial_id").distinct(), "trial_id", "left_semi").select(
         "participant_id", "trial_id", "patient_id", parse_calendar_date("enrollment_date").alias("enrollment_date")

@@ -11,11 +11,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinistar.functions.dates import parse_calendar_date
+from clinistar.functions.labels import plain_label
 
 # Days per period by which stays and events meet.
 PERIOD_DAYS = 32
 
 
+def admissions(records: DataFrame) -> DataFrame:
+    """Distinct admissions with parsed dates (null if invalid) and plain diagnosis. Whole rows are compared, by digest."""
+    return records.select(
+        "record_id", "patient_id", plain_label("diagnosis").alias("diagnosis"), parse_calendar_date("admission_date").alias("admitted"),
+        parse_calendar_date("discharge_date").alias("discharged"), F.sha2(F.to_json(F.struct(*records.columns)), 256).alias("_row"),
+    ).distinct().drop("_row")
+
+
 def stays(records: DataFrame) -> DataFrame:
     """Distinct stays: record_id, patient_id, admitted and discharged (null while it goes on)."""
     rows = records.select(
