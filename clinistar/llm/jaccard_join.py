@@ -23,9 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinistar.llm.components import connected_components
-from clinistar.llm.tables import one_array, stored
+from clinistar.llm.tables import one_array
 from clinistar.llm.wordhash import byte_stretches, mix, plain_bytes, split_words, text_slices
+from clinistar.operators.components import connected_components
+from clinistar.session import stored
 
 SHINGLE_WORDS = 5
 _TOKENS = 128
