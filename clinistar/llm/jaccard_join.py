@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinistar.llm.tables import one_array
+from clinistar.llm.tables import numbered, one_array
 from clinistar.llm.wordhash import byte_stretches, mix, plain_bytes, split_words, text_slices
 from clinistar.operators.components import connected_components
 from clinistar.session import stored
@@ -274,7 +274,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     found = near_duplicates(docs, id_col, text_col, threshold)
     heads = found.where(F.col(id_col).eqNullSafe(F.col("class_id")) & (F.col("text_key") == F.col("class_key")))
-    heads = heads.select(F.col(id_col).alias("_head"), F.col("text_key").alias("_head_key")).distinct()
-    rows = docs.withColumns({"_id": F.col(id_col), "_key": F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))})
-    kept = rows.join(heads, (F.col("_key") == F.col("_head_key")) & F.col("_id").eqNullSafe(F.col("_head")))
-    return kept.dropDuplicates(["_key", "_id"]).select(*docs.columns)
+    heads = heads.select(F.col(id_col).alias("head"), F.col("text_key").alias("head_key")).distinct()
+    rows, name, restored = numbered(docs)
+    rows = rows.withColumns({"id": F.col(name[id_col]), "key": F.xxhash64(F.coalesce(F.col(name[text_col]), F.lit("")))})
+    kept = rows.join(heads, (F.col("key") == F.col("head_key")) & F.col("id").eqNullSafe(F.col("head")))
+    return kept.dropDuplicates(["key", "id"]).select(*restored)

@@ -52,14 +52,14 @@ def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log probability of each document under the subword lattice and under word counts."""
     docs = _table(spark, source_dir, "documents")
     rows = subword_lm.score_texts(docs, load_model(default_model()), _fold(10) != 0)
-    columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "mixed_score")
     return rows.select("doc_id", (_fold(10) == 0).alias("held_out"), *columns)
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sampling rate of every document, and the sample drawn."""
     rows = mixing.mix_documents(_table(spark, source_dir, "documents"))
-    return rows.select("doc_id", "source", "lang", "topic", "n_tokens", "sampling_rate", "selected")
+    return rows.select("doc_id", "source", "lang", "topic", "n_tokens", "sampling_rate", "selected", "missed")
 
 
 def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:

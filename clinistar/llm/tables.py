@@ -5,10 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str], list[Column]]:
+    """``docs`` with its columns renamed to c0, c1 and so on, so that helper columns can't clash with them.
+
+    Also returns the new name of each column, and the expressions that restore the old ones.
+    """
+    names = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names, [F.col(new).alias(old) for old, new in names.items()]
+
+
 def block_of(id_col: str, text_col: str, blocks: int) -> Column:
     """A stable block number per row; rows without an id are spread by their text."""
     key = F.when(F.col(id_col).isNull(), F.xxhash64(text_col)).otherwise(F.xxhash64(id_col))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinistar.llm.wordhash import plain_bytes, text_slices
+from clinistar.llm.tables import numbered
 from clinistar.session import stored
 
 # Common insults of English, German, French and Spanish.
@@ -161,7 +162,8 @@ class ToxicityModel:
         """Append the probability that a text is toxic; 0 for all without a trained model."""
         if self.trees is None:
             return docs.withColumn(score_col, F.lit(0.0))
-        rows = text_features(docs, self.lexicon, text_col).withColumn("_features", array_to_vector("_features"))
+        docs, name, restored = numbered(docs)
+        rows = text_features(docs, self.lexicon, name[text_col]).withColumn("_features", array_to_vector("_features"))
         raw = vector_to_array(F.col("_raw"))[1]
         steps = F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x, y in self.curve])
         scored = self.trees.transform(rows).withColumn("_margin", raw)
@@ -170,7 +172,8 @@ class ToxicityModel:
         scored = scored.withColumn("_lo", F.try_element_at(below, F.lit(-1))).withColumn("_hi", F.get(above, F.lit(0)))
         part = (F.col("_margin") - F.col("_lo.x")) / (F.col("_hi.x") - F.col("_lo.x"))
         value = F.coalesce(F.col("_lo.y") + part * (F.col("_hi.y") - F.col("_lo.y")), F.col("_lo.y"), F.col("_hi.y"))
-        return scored.select(*[c for c in docs.columns if c != score_col], value.alias(score_col))
+        kept = [column for old, column in zip(name, restored, strict=True) if old != score_col]
+        return scored.select(*kept, value.alias(score_col))
 
 
 def fit_toxicity(
@@ -182,18 +185,21 @@ def fit_toxicity(
     max_rows: int = 12_000,
     trees: int = 15,
 ) -> ToxicityModel:
-    """Train on labelled documents, at most ``max_rows`` of them, chosen by a hash of the id.
+    """Train on labelled documents, about ``max_rows`` of them, chosen by a hash of the id.
 
-    Labels other than 0 and 1, null ids and null texts are left out. A quarter of
+    If one label is so rare that fewer than ``max_rows / 8`` of its rows would be chosen,
+    more of them are, and each weighs less. Labels other than 0 and 1, null ids and null texts are left out. A quarter of
     the rows is kept for the calibration. Without rows of both labels the model
     gives every text the score 0.
     """
     label = F.col(label_col)
     known = labels.where(label.isin(0, 1) & F.col(id_col).isNotNull())
     known = known.select(F.col(id_col).alias("_id"), (label == 1).alias("_toxic")).dropDuplicates(["_id"])
-    size = known.count()
-    share = int(min(1.0, max_rows / max(1, size)) * (1 << 30))
-    chosen = known.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 30)) < share)
+    sizes = {r._toxic: r["count"] for r in known.groupBy("_toxic").count().collect()}
+    common = min(1.0, max_rows / max(1, sum(sizes.values())))
+    shares = {t: max(common, min(1.0, max_rows / 8 / n)) for t, n in sizes.items()}
+    share = F.when(F.col("_toxic"), shares.get(True, 1.0)).otherwise(shares.get(False, 1.0))
+    chosen = known.withColumn("_weight", common / share).where(F.pmod(F.xxhash64("_id"), F.lit(1 << 30)) < share * (1 << 30))
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).where(F.col("_text").isNotNull())
     sample = stored(texts.join(F.broadcast(chosen), "_id"), "toxicity_sample")
     if sample.select("_toxic").distinct().count() < 2:
@@ -202,15 +208,16 @@ def fit_toxicity(
     rows = text_features(sample, lexicon, "_text").select(
         array_to_vector("_features").alias("_features"),
         F.col("_toxic").cast("double").alias("label"),
+        "_weight",
         (F.pmod(F.xxhash64("_id", F.lit(1)), F.lit(4)) == 0).alias("_kept"),
     )
     rows = stored(rows, "toxicity_features").coalesce(4)
     classifier = GBTClassifier(
-        featuresCol="_features", labelCol="label", predictionCol="_prediction", maxIter=trees, maxDepth=3, stepSize=0.3, seed=5
+        featuresCol="_features", labelCol="label", weightCol="_weight", predictionCol="_prediction", maxIter=trees, maxDepth=3, stepSize=0.3, seed=5
     )
     classifier = classifier.setRawPredictionCol("_raw").setProbabilityCol("_probability")
     model = classifier.fit(rows.where("not _kept"))
-    margins = model.transform(rows.where("_kept")).select("label", vector_to_array(F.col("_raw"))[1].alias("margin"))
-    curve = IsotonicRegression(featuresCol="margin", labelCol="label").fit(margins)
+    margins = model.transform(rows.where("_kept")).select("label", "_weight", vector_to_array(F.col("_raw"))[1].alias("margin"))
+    curve = IsotonicRegression(featuresCol="margin", labelCol="label", weightCol="_weight").fit(margins)
     steps = sorted(dict(zip(curve.boundaries.toArray().tolist(), curve.predictions.toArray().tolist(), strict=True)).items())
     return ToxicityModel(lexicon, model, steps)

@@ -118,6 +118,23 @@ def test_word_counts_and_lattice_probability(docs):
         assert found[i].train_tokens == total and found[i].score < 0
 
 
+def test_score_is_that_of_the_lattice_for_seen_words_too(spark, monkeypatch):
+    lattice = subword_lm.Lattice({"▁": 1.0, "a": 2.0, "b": 1.0, "ab": 3.0, "▁a": 1.0, "ba": 0.5}, 0.001)
+    monkeypatch.setattr(subword_lm, "vocabulary_lattice", lambda model: lattice)
+    monkeypatch.setattr(subword_lm, "fit_lattice", lambda start, words: start)
+
+    def total(word: str) -> float:
+        return 1.0 if not word else sum(p * total(word[len(s) :]) for s, p in lattice.pieces.items() if word.startswith(s))
+
+    texts = ["ab AB ba", "bba ab", "", "abab"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = _by_id(subword_lm.score_texts(docs, None, F.col("doc_id") < 2))
+    ends = 3 / 9
+    for i, text in enumerate(texts):
+        words = [math.log10((1 - ends) * total("▁" + w)) for w in text.lower().split()]
+        assert found[i].score == pytest.approx(sum(words) + math.log10(ends), abs=1e-5)
+
+
 def test_long_unseen_words_have_no_least_probability(spark):
     draw = random.Random(8)
     long_ = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=1200))
@@ -242,6 +259,55 @@ def test_mixing_meets_its_targets(spark):
             assert got == pytest.approx(0.4 * 1550 * weight[g] / sum(weight.values()), rel=0.02)
 
 
+def test_mixing_takes_targets_and_reports_what_it_misses(spark):
+    draw = random.Random(4)
+    sizes = {(s, l, t): draw.randint(500, 900) for s in "abcd" for l in ("en", "fr", None) for t in "xy"}
+    cells = spark.createDataFrame([(*c, n) for c, n in sizes.items()], "source string, lang string, topic string, n_tokens long")
+    total = sum(sizes.values())
+    # Source a has too few tokens for its weight; d isn't named.
+    wanted = [("source", "a", 8.0), ("source", "b", 1.0), ("source", "c", 1.0), ("lang", "en", 5.0), ("lang", None, 5.0)]
+    targets = spark.createDataFrame(wanted, "margin string, value string, weight double")
+    report = {(r.margin, r.value): r for r in mixing.mix_report(mixing.sampling_rates(cells, 0.3, 0.8, targets.where("margin = 'source'"))).collect()}
+    held = sum(n for c, n in sizes.items() if c[0] == "a")
+    assert report["source", "a"].goal == pytest.approx(min(held, 0.8 * 0.3 * total))
+    assert report["source", "b"].goal == pytest.approx(report["source", "c"].goal) and report["source", "d"].goal == 0
+    for margin in mixing.MARGINS:
+        assert sum(r.goal for r in report.values() if r.margin == margin) == pytest.approx(0.3 * total)
+    assert all(r.expected == pytest.approx(r.goal, rel=0.01) for r in report.values())
+    # All of source a is needed, but French isn't wanted: that can't be met, and shows.
+    report = mixing.mix_report(mixing.sampling_rates(cells, 0.3, 0.8, targets)).collect()
+    assert max(abs(r.expected - r.goal) / r.goal for r in report if r.goal) > 0.05
+
+
+def test_input_columns_named_like_helpers_stay(spark):
+    names = ["_id", "_key", "_topic", "_tokens", "_found", "_features", "_raw", "_margin", "_head", "_text", "id", "key", "rate", "c0", "tokens"]
+    text = lambda i: f"zurk {i} " * 9 if i % 4 == 0 else " ".join(f"w{i}n{j}" for j in range(9))
+    rows = [(*[f"{n}{i}" for n in names], i, text(i), "s", "en") for i in range(80)]
+    docs = spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names) + ", doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(80)], "doc_id long, toxic int")
+    results = {
+        "copies": jaccard_join.drop_near_duplicates(docs),
+        "mix": mixing.mix_documents(docs),
+        "toxicity": toxicity.fit_toxicity(docs, labels, trees=2).score(docs),
+        "secrets": secrets.fit_scanner(docs).redact(docs),
+    }
+    for operator, found in results.items():
+        kept = found.select(*docs.columns).collect()
+        assert sorted(map(tuple, kept)) == sorted(map(tuple, rows)), operator
+
+
+def test_a_rare_label_is_not_sampled_away(spark):
+    text = lambda i: f"quiet words {i} " * 5 + "zurkig zurkig " * (i % 400 == 7)
+    docs = spark.range(8000).select(F.col("id").alias("doc_id")).toPandas()
+    docs["text"] = docs.doc_id.map(text)
+    docs = spark.createDataFrame(docs)
+    labels = docs.select("doc_id", (F.col("doc_id") % 400 == 7).cast("int").alias("toxic"))
+    model = toxicity.fit_toxicity(docs, labels, max_rows=400, trees=3)
+    assert model.trees is not None
+    found = {r.doc_id for r in model.score(docs).where("toxicity >= 0.5").collect()}
+    assert found == {i for i in range(8000) if i % 400 == 7}
+
+
 def test_secrets_are_found_and_masked(spark):
     """The credentials are made up for the test."""
     rows = []
