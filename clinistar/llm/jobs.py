@@ -49,10 +49,10 @@ def repeats_removed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Log probability of each document under the subword lattice and under word counts."""
+    """Log probability of each document under the subword model and under word counts."""
     docs = _table(spark, source_dir, "documents")
     rows = subword_lm.score_texts(docs, load_model(default_model()), _fold(10) != 0)
-    columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "mixed_score")
+    columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "lattice_score")
     return rows.select("doc_id", (_fold(10) == 0).alias("held_out"), *columns)
 
 

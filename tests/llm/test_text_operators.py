@@ -130,9 +130,29 @@ def test_score_is_that_of_the_lattice_for_seen_words_too(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = _by_id(subword_lm.score_texts(docs, None, F.col("doc_id") < 2))
     ends = 3 / 9
+    # Texts 0 and 1 are for training: 7 tokens, 4 distinct ones with the end.
+    seen, tokens, distinct = {"ab": 3, "ba": 1, "bba": 1}, 7, 4
     for i, text in enumerate(texts):
         words = [math.log10((1 - ends) * total("▁" + w)) for w in text.lower().split()]
-        assert found[i].score == pytest.approx(sum(words) + math.log10(ends), abs=1e-5)
+        assert found[i].lattice_score == pytest.approx(sum(words) + math.log10(ends), abs=1e-5)
+        unseen = (distinct + 1) / (tokens + distinct + 1)
+        share = (1 - unseen) / tokens
+        words = [math.log10(seen.get(w, 0) * share + unseen * (1 - ends) * total("▁" + w)) for w in text.lower().split()]
+        assert found[i].score == pytest.approx(sum(words) + math.log10(2 * share + unseen * ends), abs=1e-5)
+
+
+def test_new_texts_of_frequent_words_score_close_to_their_word_counts(spark):
+    draw = random.Random(3)
+    words = ["the", "window", "of", "yesterday", "harbour", "quietly", "mountain", "is"]
+    docs = spark.createDataFrame([(i, " ".join(draw.choices(words, k=60))) for i in range(40)], "doc_id long, text string")
+    found = _by_id(subword_lm.score_texts(docs, load_model(default_model()), F.col("doc_id") % 10 != 0))
+    assert all(found[i].score > 1.05 * found[i].base_score for i in range(0, 40, 10))
+
+
+def test_a_corpus_of_one_letter_is_scored(spark):
+    docs = spark.createDataFrame([(0, "a"), (1, None)], "doc_id long, text string")
+    found = _by_id(subword_lm.score_texts(docs, load_model(default_model()), F.col("doc_id") >= 0))
+    assert all(math.isfinite(found[i].score) and math.isfinite(found[i].lattice_score) for i in (0, 1))
 
 
 def test_long_unseen_words_have_no_least_probability(spark):
