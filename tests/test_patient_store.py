@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from clinistar import jobs
+from clinistar.operators import key_search
 from clinistar.operators.key_search import minimal_keys
 from clinistar.plans import keyed_star, patient_store
 from clinistar.schemas import KEYED_DIMENSIONS, SOURCE_COLUMNS
@@ -36,6 +37,19 @@ def test_key_discovery_matches_trying_every_set(spark):
     assert {tuple(r) for r in jobs.key_discovery(spark, source).collect()} == expected
 
 
+def test_only_sets_that_pass_on_a_share_of_values_are_tested_on_all_rows(spark, monkeypatch):
+    agreeing, whole = key_search._agreeing, []
+
+    def noted(rows, sets, parts=1):
+        if parts == 1 and rows is df:
+            whole.extend(sets)
+        return agreeing(rows, sets, parts)
+
+    monkeypatch.setattr(key_search, "_agreeing", noted)
+    df = spark.range(3000).selectExpr("id", "id div 2 a", "id div 3 b")
+    assert minimal_keys(df, sample_rows=1) == whole == [frozenset({"id"})]
+
+
 def test_minimal_keys_look_beyond_the_sample(spark):
     rows = [(i // 8, i // 4 % 2, i % 4 if i % 3 else None, i % 4, "x") for i in range(64)]
     rows += [(9, None, 1, 7, "x"), (9, 1, None, 7, "x"), (9, 1, None, 7, "x")]
