@@ -304,3 +304,10 @@ def test_a_catalog_entry_is_switched_while_it_is_read(spark, fmt):
     files.write_table(wider, f"{root}/wider", fmt)
     catalog.register_table(spark, name, f"{root}/wider", fmt, schema=wider.schema)
     assert [tuple(r) for r in spark.table(name).collect()] == [("1", "x", "y")]
+
+
+def test_published_json_is_compressed_and_reads_back(spark):
+    df = spark.createDataFrame([("1", None), ("1", None), ("", "x")], "record_id string, trial_name string")
+    folders = files.write_formats(df, _scratch(), "fact_table")
+    assert [f for f in os.listdir(folders["json"]) if f.startswith("part-") and not f.endswith(".json.gz")] == []
+    assert sorted(map(str, files.read_back(spark, folders["json"], "json", df.schema).collect())) == sorted(map(str, df.collect()))
