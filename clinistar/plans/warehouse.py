@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinistar.operators.mapping import apply_mapping, identity_mapping
+from clinistar.operators.skew_join import expand_weighted
 from clinistar.plans import star
 from clinistar.plans.catalog import catalog_name, create_database, register_table
 from clinistar.schemas import LANDED_NAMES, SOURCE_COLUMNS
@@ -230,9 +231,13 @@ def publish_fact_by_trial(fact: DataFrame, path: str, name: str) -> None:
     Partitions are named by a digest of the trial name. Names of any length, empty
     ones and those that differ only in case or blanks so get folders of their
     own, and the name itself stays a column. Rows are gathered by trial before
-    the write, with large trials split over several tasks.
+    the write, with large trials split over several tasks. If ``fact`` has a column
+    ``weight``, each row is written that many times; the copies are made after
+    the gathering, so that they are not moved.
     """
     keyed = fact.withColumn("trial_key", F.sha2("trial_name", 256)).hint("rebalance", "trial_key")
+    if "weight" in fact.columns:
+        keyed = expand_weighted(keyed)
     keyed.write.mode("overwrite").format("parquet").option("path", path).partitionBy("trial_key").saveAsTable(name)
 
 

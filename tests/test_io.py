@@ -311,3 +311,12 @@ def test_published_json_is_compressed_and_reads_back(spark):
     folders = files.write_formats(df, _scratch(), "fact_table")
     assert [f for f in os.listdir(folders["json"]) if f.startswith("part-") and not f.endswith(".json.gz")] == []
     assert sorted(map(str, files.read_back(spark, folders["json"], "json", df.schema).collect())) == sorted(map(str, df.collect()))
+
+
+def test_weighted_fact_rows_are_written_as_often_as_they_weigh(spark):
+    from clinistar.plans import warehouse
+
+    df = spark.createDataFrame([("1", "a", 3), ("2", "a", 1), ("3", "b", 2)], "record_id string, trial_name string, weight long")
+    warehouse.publish_fact_by_trial(df, os.path.join(_scratch(), "fact"), "weighted_fact_by_trial")
+    assert sorted(r.record_id for r in warehouse.fact_of_trial(spark, "weighted_fact_by_trial", "a").collect()) == ["1", "1", "1", "2"]
+    assert warehouse.largest_trial(spark, "weighted_fact_by_trial") == "a"
