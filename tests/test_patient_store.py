@@ -96,3 +96,26 @@ def test_every_key_of_the_fact_finds_one_dimension_row(spark, hospital):
         dimension = [r[0] for r in spark.read.parquet(folders[name]).select(key).collect()]
         assert len(set(dimension)) == len(dimension) and {r[0] for r in fact.select(key).collect()} <= set(dimension)
     assert fact.count() == keyed_star.facts_with_attributes(spark, folders).count() == 8
+
+
+def test_dimensions_are_joined_to_packed_facts(spark, hospital):
+    folders = keyed_star.publish_keyed_star(hospital, new_work_folder(spark, "test_packed"))
+    keys = {key: [r[0] for r in spark.read.parquet(folders[name]).select(key).collect()] for name, (_, _, key) in KEYED_DIMENSIONS.items()}
+    first = {key: found[0] for key, found in keys.items()}
+    tests = keys["test_id"]
+    facts = [("r1", "p1", t) for t in [*tests, tests[0]]] + [("r2", "p1", t) for t in [tests[0], *tests]]
+    facts += [(None, "p2", tests[0]), (None, "p2", tests[0]), ("r1", "p2", tests[-1])]
+    schema = "record_id string, patient_id string, " + ", ".join(f"{key} bigint" for key in keyed_star.KEYED_FACT_COLUMNS[2:])
+    others = [first[key] for key in keyed_star.KEYED_FACT_COLUMNS[3:]]
+    folders["keyed_fact"] = new_work_folder(spark, "test_packed") + "/keyed_fact"
+    spark.createDataFrame([(*fact, *others) for fact in facts], schema).coalesce(1).write.parquet(folders["keyed_fact"])
+
+    packed = keyed_star._pack_tests(spark.read.parquet(folders["keyed_fact"])).collect()
+    assert len(packed) == 4 and len({r.tests_key for r in packed}) == 3
+    rows = keyed_star.facts_with_attributes(spark, folders)
+    assert not [file for file in rows.inputFiles() if "/keyed_fact/" in file]
+    plain = spark.read.parquet(folders["keyed_fact"])
+    for name, (_, _, key) in KEYED_DIMENSIONS.items():
+        plain = plain.join(spark.read.parquet(folders[name]), key)
+    count = lambda df: sorted(map(str, df.select(rows.columns).collect()))
+    assert count(rows) == count(plain) and rows.count() == len(facts)
